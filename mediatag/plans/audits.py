@@ -136,11 +136,12 @@ def audit_invariant_breaks(spark: SparkSession, tables: str) -> DataFrame:
     e = (extraction_audits(spark, tables).where(F.col("trace_id").isNotNull())
          .select("trace_id", zero.alias("r"), one.alias("x"), zero.alias("a"), zero.alias("s")))
     strategy = F.col("strategy")
-    c = (category_audits(spark, tables).where(F.col("trace_id").isNotNull()
-                                              & strategy.isin(AUTOTAG, SCALEAI))
+    # Every category row makes its trace known, even with a strategy that
+    # counts for neither predictor.
+    c = (category_audits(spark, tables).where(F.col("trace_id").isNotNull())
          .select("trace_id", zero.alias("r"), zero.alias("x"),
-                 (strategy == AUTOTAG).cast("bigint").alias("a"),
-                 (strategy == SCALEAI).cast("bigint").alias("s")))
+                 F.coalesce(strategy == AUTOTAG, F.lit(False)).cast("bigint").alias("a"),
+                 F.coalesce(strategy == SCALEAI, F.lit(False)).cast("bigint").alias("s")))
     counts = (v.unionByName(e).unionByName(c).groupBy("trace_id")
               .agg(F.sum("r").alias("records"), F.sum("x").alias("extraction"),
                    F.sum("a").alias("autotag"), F.sum("s").alias("scaleai")))
@@ -221,3 +222,119 @@ def trace_latency_quantiles(spark: SparkSession, tables: str,
     return (joined.groupBy(utc_date("start").alias("publish_date"))
             .agg(F.count(F.lit(1)).alias("traces"), q.alias("q"))
             .select("publish_date", "traces", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p75")))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests as an
+# independent statement of what the jobs above return.
+CONFORM_EXTRACTION_AUDITS_SQL = """
+WITH d AS (
+  SELECT trace_id, timestamp, coalesce(stage, 'extraction') AS stage,
+         CAST(coalesce(num_frames, 0) AS INTEGER) AS num_frames,
+         coalesce(strategy, 'memory') AS strategy
+  FROM extraction_audits)
+SELECT *, CASE WHEN trace_id IS NULL THEN 'trace_id' WHEN timestamp IS NULL THEN 'timestamp'
+               WHEN stage NOT IN ('extraction', 'prediction') THEN 'stage'
+               WHEN strategy NOT IN ('memory', 'legacy') THEN 'strategy' END AS invalid_field
+FROM d
+"""
+
+CONFORM_CATEGORY_AUDITS_SQL = """
+WITH d AS (
+  SELECT trace_id, timestamp, coalesce(stage, 'extraction') AS stage, category,
+         CAST(coalesce(confidence, 0) AS INTEGER) AS confidence,
+         coalesce(strategy, 'autotag') AS strategy
+  FROM category_audits)
+SELECT *, CASE WHEN trace_id IS NULL THEN 'trace_id' WHEN timestamp IS NULL THEN 'timestamp'
+               WHEN stage NOT IN ('extraction', 'prediction') THEN 'stage'
+               WHEN strategy NOT IN ('autotag', 'scaleai') THEN 'strategy' END AS invalid_field
+FROM d
+"""
+
+LATEST_TAGS_SQL = """
+SELECT trace_id, strategy, category, confidence, timestamp AS tagged_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trace_id, strategy
+      ORDER BY timestamp DESC, confidence DESC NULLS LAST, category ASC NULLS LAST) AS rn
+  FROM category_audits
+  WHERE trace_id IS NOT NULL AND timestamp IS NOT NULL AND strategy IN ('autotag', 'scaleai')) t
+WHERE rn = 1
+"""
+
+PREDICTOR_AGREEMENT_SQL = f"""
+WITH tags AS ({LATEST_TAGS_SQL}),
+a AS (SELECT trace_id, category FROM tags WHERE strategy = 'autotag'),
+s AS (SELECT trace_id, category FROM tags WHERE strategy = 'scaleai')
+SELECT a.trace_id, a.category AS autotag_category, s.category AS scaleai_category,
+       CASE WHEN a.category IS NULL OR s.category IS NULL THEN NULL
+            ELSE lower(regexp_replace(a.category, '^\\s+|\\s+$', '', 'g'))
+               = lower(regexp_replace(s.category, '^\\s+|\\s+$', '', 'g')) END AS agree
+FROM a JOIN s USING (trace_id)
+"""
+
+DAILY_AUDIT_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS audit_date, audit_type, stage, strategy,
+       count(*) AS audits
+FROM (SELECT 'extraction' AS audit_type, timestamp, stage, strategy FROM extraction_audits
+      UNION ALL
+      SELECT 'category', timestamp, stage, strategy FROM category_audits) u
+GROUP BY ALL
+"""
+
+TRACE_AUDIT_SUMMARY_SQL = """
+SELECT trace_id,
+       count(*) FILTER (WHERE kind = 'x') AS extraction_audits,
+       count(*) FILTER (WHERE kind = 'c' AND strategy = 'autotag') AS autotag_audits,
+       count(*) FILTER (WHERE kind = 'c' AND strategy = 'scaleai') AS scaleai_audits,
+       count(*) FILTER (WHERE kind = 'c' AND strategy IS DISTINCT FROM 'autotag'
+                        AND strategy IS DISTINCT FROM 'scaleai') AS other_category_audits,
+       min(timestamp) AS first_at, max(timestamp) AS last_at
+FROM (SELECT 'x' AS kind, trace_id, timestamp, strategy FROM extraction_audits
+      UNION ALL SELECT 'c', trace_id, timestamp, strategy FROM category_audits) u
+WHERE trace_id IS NOT NULL
+GROUP BY trace_id
+"""
+
+AUDIT_INVARIANT_BREAKS_SQL = """
+WITH ids AS (
+  SELECT trace_id FROM video_records UNION SELECT trace_id FROM extraction_audits
+  UNION SELECT trace_id FROM category_audits),
+r AS (SELECT trace_id, count(DISTINCT record_offset) AS n FROM video_records GROUP BY trace_id),
+x AS (SELECT trace_id, count(*) AS n FROM extraction_audits GROUP BY trace_id),
+a AS (SELECT trace_id, count(*) AS n FROM category_audits WHERE strategy = 'autotag' GROUP BY trace_id),
+s AS (SELECT trace_id, count(*) AS n FROM category_audits WHERE strategy = 'scaleai' GROUP BY trace_id),
+c AS (
+  SELECT ids.trace_id, coalesce(r.n, 0) AS records, coalesce(x.n, 0) AS extraction,
+         coalesce(a.n, 0) AS autotag, coalesce(s.n, 0) AS scaleai
+  FROM ids LEFT JOIN r USING (trace_id) LEFT JOIN x USING (trace_id)
+           LEFT JOIN a USING (trace_id) LEFT JOIN s USING (trace_id)
+  WHERE ids.trace_id IS NOT NULL)
+SELECT * FROM c
+WHERE NOT (records >= 1 AND extraction >= 1 AND extraction = autotag AND autotag = scaleai)
+"""
+
+ORPHAN_AUDITS_SQL = """
+SELECT audit_type, trace_id, timestamp, stage, strategy
+FROM (SELECT 'extraction' AS audit_type, trace_id, timestamp, stage, strategy FROM extraction_audits
+      UNION ALL
+      SELECT 'category', trace_id, timestamp, stage, strategy FROM category_audits) u
+WHERE trace_id IS NOT NULL
+  AND trace_id NOT IN (SELECT trace_id FROM video_records WHERE trace_id IS NOT NULL)
+"""
+
+TRACE_HISTORY_SQL = """
+WITH t AS (SELECT arg_min(trace_id, record_offset) AS tid FROM video_records WHERE trace_id IS NOT NULL)
+SELECT 'video_records' AS source, published_at AS event_time, retry_counter,
+       CAST(NULL AS BOOLEAN) AS failed, CAST(NULL AS VARCHAR) AS stage,
+       CAST(NULL AS VARCHAR) AS strategy, CAST(NULL AS INTEGER) AS num_frames,
+       CAST(NULL AS VARCHAR) AS category, CAST(NULL AS INTEGER) AS confidence
+FROM video_records WHERE trace_id = (SELECT tid FROM t)
+UNION ALL
+SELECT 'extraction_attempts', attempted_at, retry_counter, failed, NULL, NULL, NULL, NULL, NULL
+FROM extraction_attempts WHERE trace_id = (SELECT tid FROM t)
+UNION ALL
+SELECT 'extraction_audits', timestamp, NULL, NULL, stage, strategy, num_frames, NULL, NULL
+FROM extraction_audits WHERE trace_id = (SELECT tid FROM t)
+UNION ALL
+SELECT 'category_audits', timestamp, NULL, NULL, stage, strategy, NULL, category, confidence
+FROM category_audits WHERE trace_id = (SELECT tid FROM t)
+"""

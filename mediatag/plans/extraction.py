@@ -146,3 +146,96 @@ def extraction_failures_by_worker(spark: SparkSession, tables: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.sum(F.when(failed_flag(), 1).otherwise(0)).cast("bigint").alias("failures"))
             .withColumn("failure_rate", F.col("failures") / F.col("attempts")))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests as an
+# independent statement of what the jobs above return.
+FRAMES_KEY_SQL = "'s3://scd-tfrecords/' || CAST(video_id AS VARCHAR) || '.tfrecord'"
+
+ATTACH_FRAMES_KEY_SQL = f"""
+SELECT record_offset, video_id, video_url, trace_id, {FRAMES_KEY_SQL} AS frames_s3_key, retry_counter
+FROM video_records
+"""
+
+CONFORM_VIDEO_RECORDS_SQL = """
+SELECT record_offset, video_id, video_url, trace_id, frames_s3_key,
+       CAST(coalesce(retry_counter, 0) AS INTEGER) AS retry_counter,
+       CASE WHEN video_id IS NULL THEN 'video_id' WHEN video_url IS NULL THEN 'video_url'
+            WHEN trace_id IS NULL THEN 'trace_id' END AS invalid_field
+FROM video_records
+"""
+
+REQUEUE_FAILED_SQL = """
+SELECT attempt_id, trace_id, video_id, video_url, frames_s3_key, retry_counter + 1 AS retry_counter
+FROM extraction_attempts WHERE coalesce(failed, true) AND retry_counter < 3
+"""
+
+FORWARD_SUCCEEDED_SQL = f"""
+SELECT attempt_id, trace_id, video_id, video_url, {FRAMES_KEY_SQL} AS frames_s3_key, retry_counter
+FROM extraction_attempts WHERE failed = false
+"""
+
+FRAME_EXTRACTION_SQL = f"""
+SELECT attempt_id, trace_id, video_id, video_url,
+       CASE WHEN coalesce(failed, true) THEN frames_s3_key ELSE {FRAMES_KEY_SQL} END AS frames_s3_key,
+       CASE WHEN coalesce(failed, true) AND retry_counter < 3 THEN retry_counter + 1
+            ELSE retry_counter END AS retry_counter,
+       coalesce(failed, true) AS failed
+FROM extraction_attempts
+"""
+
+EXPAND_RETRIES_SQL = f"""
+WITH v AS (
+  SELECT *, coalesce(((video_id % 5) + 5) % 5, 0) AS f, coalesce(retry_counter, 0) AS c
+  FROM video_records
+), a AS (
+  SELECT v.*, CAST(i AS INTEGER) AS attempt
+  FROM v, range(0, least(f, greatest(3 - c, 0)) + 1) t(i)
+)
+SELECT record_offset, attempt, attempt < f AS failed, video_id, video_url, trace_id,
+       CASE WHEN attempt < f THEN frames_s3_key ELSE {FRAMES_KEY_SQL} END AS frames_s3_key,
+       CAST(CASE WHEN attempt < f AND c + attempt < 3 THEN c + attempt + 1 ELSE c + attempt END
+            AS INTEGER) AS retry_counter
+FROM a
+"""
+
+RETRY_UNTIL_SETTLED_SQL = f"""
+SELECT record_offset, attempt AS round, failed, video_id, video_url, trace_id, frames_s3_key,
+       retry_counter
+FROM ({EXPAND_RETRIES_SQL}) e
+"""
+
+FAN_OUT_PREDICTIONS_SQL = """
+SELECT t.topic, CAST(video_id AS VARCHAR) AS msg_key, record_offset, video_id, video_url, trace_id,
+       frames_s3_key, retry_counter
+FROM video_records, (VALUES ('autotag'), ('scale_ai')) t(topic)
+"""
+
+EXHAUSTED_RETRIES_SQL = """
+SELECT trace_id, arg_max_null(video_id, (attempted_at, attempt_id)) AS video_id, count(*) AS attempts,
+       max(retry_counter) AS max_counter, arg_max_null(error, (attempted_at, attempt_id)) AS last_error
+FROM extraction_attempts WHERE trace_id IS NOT NULL
+GROUP BY trace_id
+HAVING count(*) FILTER (WHERE failed = false) = 0
+   AND count(*) FILTER (WHERE coalesce(failed, true) AND retry_counter >= 3) > 0
+"""
+
+REPEATED_EXTRACTIONS_SQL = """
+SELECT video_id, count(DISTINCT trace_id) AS traces, count(*) AS attempts,
+       count(*) FILTER (WHERE failed = false) AS successes,
+       greatest(count(*) FILTER (WHERE failed = false) - 1, 0) AS redundant
+FROM extraction_attempts WHERE video_id IS NOT NULL GROUP BY video_id
+"""
+
+RETRY_DEPTH_DAILY_SQL = """
+SELECT CAST(timezone('UTC', published_at) AS DATE) AS published_date, retry_counter,
+       count(DISTINCT record_offset) AS records, count(*) AS row_count
+FROM video_records GROUP BY 1, 2
+"""
+
+EXTRACTION_FAILURES_BY_WORKER_SQL = """
+SELECT worker, CAST(timezone('UTC', attempted_at) AS DATE) AS attempt_date, count(*) AS attempts,
+       count(*) FILTER (WHERE coalesce(failed, true)) AS failures,
+       count(*) FILTER (WHERE coalesce(failed, true)) / count(*) AS failure_rate
+FROM extraction_attempts GROUP BY 1, 2
+"""

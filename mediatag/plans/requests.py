@@ -200,10 +200,10 @@ SELECT trace_id, received_at, 'prediction', NULL, 'commedy', 90, 'scaleai' FROM
 """
 
 DEDUPE_REDELIVERIES_SQL = """
-SELECT message_id, arg_min(sent_at, (receive_count, received_at)) AS sent_at,
+SELECT message_id, arg_min_null(sent_at, (receive_count, received_at)) AS sent_at,
        min(received_at) FILTER (WHERE receive_count = min_rc) AS received_at,
        min(receive_count) AS receive_count,
-       arg_min(body, (receive_count, received_at)) AS body, count(*) AS deliveries
+       arg_min_null(body, (receive_count, received_at)) AS body, count(*) AS deliveries
 FROM (SELECT *, min(receive_count) OVER (PARTITION BY message_id) AS min_rc FROM queue_messages) q
 GROUP BY message_id
 """
