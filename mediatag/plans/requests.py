@@ -19,7 +19,7 @@ from mediatag.operators.ingest import (
     reject_requests,
 )
 from mediatag.operators.prediction import audit_fan_out
-from mediatag.sources.tables import read_table
+from mediatag.sources.tables import read_table, spread_for_cpu
 
 # Relative standard deviation of the distinct-video sketch: 1% keeps every
 # daily estimate well within 5% of the exact count.
@@ -32,18 +32,23 @@ def messages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "queue_messages")
 
 
+def messages_to_parse(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages whose bodies are about to be parsed, spread over all cores."""
+    return spread_for_cpu(messages(spark, tables))
+
+
 def accepted_messages(spark: SparkSession, tables: str) -> DataFrame:
-    return accepted_requests(annotate_requests(messages(spark, tables)))
+    return accepted_requests(annotate_requests(messages_to_parse(spark, tables)))
 
 
 def request_videos(spark: SparkSession, tables: str) -> DataFrame:
     """Video records the intake makes from every accepted message (batch)."""
-    return intake_videos(messages(spark, tables))
+    return intake_videos(messages_to_parse(spark, tables))
 
 
 def quarantined_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every message that is not a valid request, with its reason."""
-    return reject_requests(messages(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
+    return reject_requests(messages_to_parse(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
 
 
 def request_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +98,9 @@ def top_requested_videos(spark: SparkSession, tables: str, top: int = TOP_VIDEOS
     # many tasks by message id before they are counted per video.
     pairs = accepted.distinct()
     per_video = pairs.groupBy("video_id").agg(F.count(F.lit(1)).alias("requests"))
-    total = accepted.select(F.count_distinct("message_id").alias("total"))
+    # Counted from the same (video, message) pairs, so the scalar subquery
+    # reuses their shuffle instead of parsing every body a second time.
+    total = pairs.select(F.count_distinct("message_id").alias("total"))
     ranked = per_video.orderBy(F.col("requests").desc(), F.col("video_id").asc()).limit(top)
     return ranked.select(
         F.row_number().over(_rank_window()).cast("int").alias("video_rank"),
