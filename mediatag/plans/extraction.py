@@ -22,7 +22,7 @@ from mediatag.operators.extraction import (
 )
 from mediatag.operators.prediction import audit_extraction as _audit_extraction
 from mediatag.operators.prediction import audit_fan_out, fan_out_predictions as _fan_out
-from mediatag.plans.requests import request_videos
+from mediatag.plans.requests import ACCEPTED_VIDEOS_SQL, request_videos
 from mediatag.schemas import VIDEO
 from mediatag.sources.tables import read_table
 
@@ -239,3 +239,11 @@ SELECT worker, CAST(timezone('UTC', attempted_at) AS DATE) AS attempt_date, coun
        count(*) FILTER (WHERE coalesce(failed, true)) / count(*) AS failure_rate
 FROM extraction_attempts GROUP BY 1, 2
 """
+
+MERGE_RETRIES_SQL = f"""
+SELECT 'fresh' AS source, video_id, video_url, trace_id, frames_s3_key, retry_counter
+FROM ({ACCEPTED_VIDEOS_SQL}) v
+UNION ALL
+SELECT 'requeued', video_id, video_url, trace_id, frames_s3_key, retry_counter
+FROM ({REQUEUE_FAILED_SQL}) r
+"""

@@ -235,3 +235,7 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, reason,
        count(*) AS rejected_rows, count(DISTINCT message_id) AS rejected_messages
 FROM ({REQUEST_REASONS_SQL}) r WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+QUEUE_MESSAGES_SQL = """
+SELECT message_id, sent_at, received_at, receive_count, body FROM queue_messages
+"""

@@ -20,19 +20,7 @@ from mediatag.operators.extraction import RETRY_MAX, attach_frames_key, failed_f
 from mediatag.operators.prediction import audit_extraction, fan_out_predictions
 from mediatag.schemas import EXTRACTION_AUDIT
 from mediatag.sources import topics
-from mediatag.streaming.runner import AVAILABLE_NOW, Layout
-
-
-def write_stage(stage: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                query_name: str | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
-    """Write a stage's output once, through the exactly-once file sink."""
-    writer = (stage.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start(path)
+from mediatag.streaming.runner import AVAILABLE_NOW, Layout, write_stage
 
 
 def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -57,6 +58,18 @@ class Layout:
         return f"{self.root}/tables/{name}"
 
 
+def write_stage(stage: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                query_name: str | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Write a stream to a Parquet table once, through the exactly-once file sink."""
+    writer = (stage.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start(path)
+
+
 def finish(*queries: StreamingQuery | None) -> None:
     """Wait for ``availableNow`` queries to drain their input and stop; the
     first failure is raised."""
