@@ -11,9 +11,11 @@ that range's partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mediatag.functions import utc_date
+from mediatag.schemas import CATEGORY_AUDIT, EXTRACTION_AUDIT
 
 AUDIT_DATE = "audit_date"
 
@@ -50,4 +52,10 @@ def save_category_audits(audits: DataFrame, path: str, checkpoint: str | None =
 
 def read_audits(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The stored audits, with ``audit_date`` last."""
-    return spark.read.parquet(path).select(*columns, AUDIT_DATE)
+    return spark.read.schema(_schema(columns)).parquet(path).select(*columns, AUDIT_DATE)
+
+
+def _schema(columns: list[str]) -> T.StructType:
+    types = {f.name: f.dataType for r in (EXTRACTION_AUDIT, CATEGORY_AUDIT) for f in r.struct.fields}
+    return T.StructType([T.StructField(c, types[c]) for c in columns]
+                        + [T.StructField(AUDIT_DATE, T.DateType())])

@@ -29,10 +29,9 @@ from mediatag.schemas import VIDEO
 from mediatag.sources import topics
 from mediatag.sources.audit_store import read_audits, store_audits
 from mediatag.streaming.extraction import start_default_extraction
-from mediatag.streaming.runner import write_stage
 from mediatag.streaming.intake import start_request_intake
 from mediatag.streaming.prediction import predict_routed
-from mediatag.streaming.runner import AVAILABLE_NOW, Layout, finish
+from mediatag.streaming.runner import AVAILABLE_NOW, Layout, finish, write_stage
 
 FORWARDED_COLUMNS = [*VIDEO.names, "failed"]
 

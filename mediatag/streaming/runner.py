@@ -70,6 +70,12 @@ def write_stage(stage: DataFrame, path: str, checkpoint: str, trigger: dict | No
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start(path)
 
 
+def read_written(spark, path: str, schema) -> DataFrame:
+    """A table a stream wrote, read with its known schema, so a run that
+    wrote no file yet gives an empty table instead of a schema error."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def finish(*queries: StreamingQuery | None) -> None:
     """Wait for ``availableNow`` queries to drain their input and stop; the
     first failure is raised."""
