@@ -148,6 +148,44 @@ def extraction_failures_by_worker(spark: SparkSession, tables: str) -> DataFrame
             .withColumn("failure_rate", F.col("failures") / F.col("attempts")))
 
 
+
+def trace_retry_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """How each trace's extraction ended: 'succeeded' when an attempt
+    succeeded, 'exhausted' when none did and a failure met the retry limit,
+    'pending' otherwise; with its attempts, successes, highest counter, first
+    and last attempt times and the video of its latest attempt."""
+    a = extraction_attempts(spark, tables).where(F.col("trace_id").isNotNull())
+    failed = failed_flag()
+    agg = a.groupBy("trace_id").agg(
+        F.max(F.struct("attempted_at", "attempt_id", "video_id")).alias("last"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.sum(F.when(~failed, 1).otherwise(0)).cast("bigint").alias("successes"),
+        F.max("retry_counter").alias("max_counter"),
+        F.min("attempted_at").alias("first_attempt_at"),
+        F.max("attempted_at").alias("last_attempt_at"),
+        F.max(failed & (F.col("retry_counter") >= 3)).alias("hit_limit"),
+    )
+    outcome = (F.when(F.col("successes") > 0, F.lit("succeeded"))
+               .when(F.col("hit_limit"), F.lit("exhausted")).otherwise(F.lit("pending")))
+    return agg.select("trace_id", F.col("last.video_id").alias("video_id"), "attempts", "successes",
+                      "max_counter", "first_attempt_at", "last_attempt_at", outcome.alias("outcome"))
+
+
+def error_kind(error: str = "error"):
+    """The error's class: the first line up to its first colon, trimmed."""
+    return F.trim(F.substring_index(F.substring_index(F.col(error), "\n", 1), ":", 1))
+
+
+def extraction_error_kinds(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed attempts per worker, day and error class, to tell decoding,
+    transport, storage and time-out failures apart; a failure with no error
+    text has a NULL class."""
+    a = extraction_attempts(spark, tables).where(failed_flag())
+    return (a.groupBy("worker", utc_date("attempted_at").alias("attempt_date"),
+                      error_kind().alias("error_kind"))
+            .agg(F.count(F.lit(1)).alias("failures"),
+                 F.count_distinct("trace_id").alias("traces")))
+
 # Reference SQL (DuckDB) over the stored tables, used by the tests as an
 # independent statement of what the jobs above return.
 FRAMES_KEY_SQL = "'s3://scd-tfrecords/' || CAST(video_id AS VARCHAR) || '.tfrecord'"
@@ -247,3 +285,20 @@ UNION ALL
 SELECT 'requeued', video_id, video_url, trace_id, frames_s3_key, retry_counter
 FROM ({REQUEUE_FAILED_SQL}) r
 """
+
+TRACE_RETRY_OUTCOMES_SQL = """
+SELECT trace_id, arg_max_null(video_id, (attempted_at, attempt_id)) AS video_id, count(*) AS attempts,
+       count(*) FILTER (WHERE failed = false) AS successes, max(retry_counter) AS max_counter,
+       min(attempted_at) AS first_attempt_at, max(attempted_at) AS last_attempt_at,
+       CASE WHEN count(*) FILTER (WHERE failed = false) > 0 THEN 'succeeded'
+            WHEN count(*) FILTER (WHERE coalesce(failed, true) AND retry_counter >= 3) > 0 THEN 'exhausted'
+            ELSE 'pending' END AS outcome
+FROM extraction_attempts WHERE trace_id IS NOT NULL GROUP BY trace_id
+"""
+
+EXTRACTION_ERROR_KINDS_SQL = """
+SELECT worker, CAST(timezone('UTC', attempted_at) AS DATE) AS attempt_date,
+       trim(split_part(split_part(error, chr(10), 1), ':', 1)) AS error_kind,
+       count(*) AS failures, count(DISTINCT trace_id) AS traces
+FROM extraction_attempts WHERE coalesce(failed, true) GROUP BY 1, 2, 3
+"""

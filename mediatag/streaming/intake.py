@@ -40,3 +40,18 @@ def start_request_intake(messages: DataFrame, layout: Layout,
                 .option("checkpointLocation", layout.checkpoint("quarantine"))
                 .queryName("quarantine").trigger(**trigger).start(layout.quarantine))
     return [accepted, rejected]
+
+
+# How long a message id is remembered: redeliveries arrive within days.
+REDELIVERY_WINDOW = "4 days"
+
+
+def dedupe_redeliveries(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """A stream of messages with redeliveries and copies dropped.
+
+    Each message id is kept in state for ``window`` past the watermark of
+    arrival time, so a redelivery inside the window is dropped, and state
+    stays bounded by the ids seen in that window.
+    """
+    return (messages.withWatermark("received_at", window)
+            .dropDuplicatesWithinWatermark(["message_id"]))

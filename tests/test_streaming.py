@@ -131,3 +131,18 @@ def test_tee_branches_share_the_stage_values(spark, tables_tiny):
     a = sorted(map(tuple, spark.read.parquet(layout.table("a")).collect()))
     b = sorted(map(tuple, spark.read.parquet(layout.table("b")).collect()))
     assert a == b and len(a) == attempts.count()
+
+
+def test_stream_dedupe_keeps_one_row_per_message(spark):
+    from mediatag.streaming.intake import dedupe_redeliveries
+    root = run_dir()
+    src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
+    # Message a is redelivered an hour later, b is copied exactly, c is new.
+    rows = [good(1), ("m1", T0, T0 + dt.timedelta(hours=1), 2, good(1)[4]), good(2), good(2), good(3)]
+    messages(spark, rows[:3]).write.parquet(src)
+    stream = lambda: dedupe_redeliveries(spark.readStream.schema(QUEUE_MESSAGES).parquet(src))
+    finish(write_stage(stream(), out, ck))
+    messages(spark, rows[3:]).write.mode("append").parquet(src)
+    finish(write_stage(stream(), out, ck))
+    ids = [r.message_id for r in read_written(spark, out, QUEUE_MESSAGES).collect()]
+    assert sorted(ids) == ["m1", "m2", "m3"]
