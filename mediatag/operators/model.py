@@ -12,6 +12,7 @@ the JVM, inside the scan of the videos.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -62,7 +63,14 @@ def train_category_model(examples: DataFrame, smoothing: float = 1.0) -> Pipelin
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
                    modelType="multinomial"),
     ]
-    fitted = Pipeline(stages=stages).fit(examples.withColumn(TOKENS, video_tokens()))
+    # The label index and the classifier each pass over the examples; keeping
+    # them (memory, then disk) saves recomputing the label join. A lost block
+    # is recomputed from its lineage.
+    prepared = examples.withColumn(TOKENS, video_tokens()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = Pipeline(stages=stages).fit(prepared)
+    finally:
+        prepared.unpersist()
     labels = fitted.stages[1].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     hashing, _index, classifier = fitted.stages

@@ -19,11 +19,12 @@ from mediatag.operators.ingest import (
     reject_requests,
 )
 from mediatag.operators.prediction import audit_fan_out
-from mediatag.sources.tables import read_table, spread_for_cpu
+from mediatag.sources.tables import read_table
 
-# Relative standard deviation of the distinct-video sketch: 1% keeps every
-# daily estimate well within 5% of the exact count.
-DISTINCT_VIDEOS_RSD = 0.01
+# Size of the distinct-video sketch (log2 of its buckets): 2^14 buckets give a
+# relative standard error of about 0.8%, so every daily estimate stays well
+# within 5% of the exact count.
+DISTINCT_VIDEOS_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -32,23 +33,19 @@ def messages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "queue_messages")
 
 
-def messages_to_parse(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages whose bodies are about to be parsed, spread over all cores."""
-    return spread_for_cpu(messages(spark, tables))
-
 
 def accepted_messages(spark: SparkSession, tables: str) -> DataFrame:
-    return accepted_requests(annotate_requests(messages_to_parse(spark, tables)))
+    return accepted_requests(annotate_requests(messages(spark, tables)))
 
 
 def request_videos(spark: SparkSession, tables: str) -> DataFrame:
     """Video records the intake makes from every accepted message (batch)."""
-    return intake_videos(messages_to_parse(spark, tables))
+    return intake_videos(messages(spark, tables))
 
 
 def quarantined_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every message that is not a valid request, with its reason."""
-    return reject_requests(messages_to_parse(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
+    return reject_requests(messages(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
 
 
 def request_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,12 +111,23 @@ def _rank_window():
     return Window.orderBy(F.col("requests").desc(), F.col("video_id").asc())
 
 
-def distinct_videos_per_day_approx(spark: SparkSession, tables: str,
-                                   rsd: float = DISTINCT_VIDEOS_RSD) -> DataFrame:
-    """Estimated distinct videos requested per day (HyperLogLog++ sketch)."""
+def daily_video_sketches(spark: SparkSession, tables: str,
+                         lg_k: int = DISTINCT_VIDEOS_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of the requested video ids per day.
+
+    Sketches are small, fixed-size and mergeable: stored once per day, any
+    range of days is estimated by merging them, without rereading requests.
+    """
     return (accepted_messages(spark, tables)
             .groupBy(utc_date("received_at").alias("received_date"))
-            .agg(F.approx_count_distinct("video_id", rsd).cast("double").alias("approx_videos")))
+            .agg(F.hll_sketch_agg("video_id", lg_k).alias("sketch")))
+
+
+def distinct_videos_per_day_approx(spark: SparkSession, tables: str,
+                                   lg_k: int = DISTINCT_VIDEOS_LG_K) -> DataFrame:
+    """Estimated distinct videos requested per day."""
+    return daily_video_sketches(spark, tables, lg_k).select(
+        "received_date", F.hll_sketch_estimate("sketch").cast("double").alias("approx_videos"))
 
 
 def intake_delay_quantiles(spark: SparkSession, tables: str,
