@@ -69,8 +69,20 @@ def conform_records(df: DataFrame, record: Record,
     return valid_rows(conformed), invalid_rows(conformed)
 
 
+VALID_PART = "valid"
+INVALID_PART = "invalid"
+
+
 def write_split(conformed: DataFrame, path: str, mode: str = "append") -> None:
-    """Store valid and invalid rows apart in one pass, as the partitions
-    ``is_valid=true`` and ``is_valid=false`` of one Parquet table."""
+    """Store valid and invalid rows apart in one pass: ``{path}/valid`` and
+    ``{path}/invalid`` are the two outputs (the partitions ``is_valid=true``
+    and ``is_valid=false`` of one Parquet table)."""
     (conformed.withColumn("is_valid", F.col(INVALID_FIELD).isNull())
      .write.mode(mode).partitionBy("is_valid").parquet(path))
+
+
+def read_split(spark, path: str, schema) -> tuple[DataFrame, DataFrame]:
+    """The two outputs of ``write_split``, as ``(valid, invalid)``."""
+    stored = spark.read.schema(schema.add("is_valid", "boolean")).parquet(path)
+    return (stored.where(F.col("is_valid")).drop("is_valid"),
+            stored.where(~F.col("is_valid")).drop("is_valid"))

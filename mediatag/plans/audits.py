@@ -30,13 +30,19 @@ def category_audits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conform_extraction_audits(spark: SparkSession, tables: str) -> DataFrame:
-    """The extraction audit contract applied to every stored audit."""
-    return conform(extraction_audits(spark, tables), EXTRACTION_AUDIT)
+    """The extraction audit contract applied to every stored audit; valid and
+    invalid rows are stored as two outputs, and both are returned."""
+    from mediatag.plans.extraction import store_split
+    return store_split(spark, conform(extraction_audits(spark, tables), EXTRACTION_AUDIT),
+                       "conform-extraction-audits")
 
 
 def conform_category_audits(spark: SparkSession, tables: str) -> DataFrame:
-    """The category audit contract applied to every stored audit."""
-    return conform(category_audits(spark, tables), CATEGORY_AUDIT)
+    """The category audit contract applied to every stored audit; valid and
+    invalid rows are stored as two outputs, and both are returned."""
+    from mediatag.plans.extraction import store_split
+    return store_split(spark, conform(category_audits(spark, tables), CATEGORY_AUDIT),
+                       "conform-category-audits")
 
 
 def _latest_first_key() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatag.functions import utc_date
-from mediatag.operators.conform import conform
+from mediatag.operators.conform import conform, read_split, write_split
 from mediatag.operators.extraction import (
     VIDEO_FIELDS,
     attach_frames_key as _attach_frames_key,
@@ -24,11 +24,21 @@ from mediatag.operators.prediction import audit_extraction as _audit_extraction
 from mediatag.operators.prediction import audit_fan_out, fan_out_predictions as _fan_out
 from mediatag.plans.requests import ACCEPTED_VIDEOS_SQL, request_videos
 from mediatag.schemas import VIDEO
+from mediatag.session import new_work_dir
 from mediatag.sources.tables import read_table
 
 ATTEMPT_COLUMNS = ["attempt_id", "trace_id", "video_id", "video_url", "frames_s3_key", "retry_counter"]
 
 
+def store_split(spark: SparkSession, conformed: DataFrame, name: str) -> DataFrame:
+    """Store conformed rows as the valid and invalid outputs (one pass) and
+    return both, read back, as one table."""
+    path = f"{new_work_dir(spark, name)}/conformed"
+    write_split(conformed, path)
+    valid, invalid = read_split(spark, path, conformed.schema)
+    return valid.unionByName(invalid)
+
+
 def video_records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "video_records")
 
@@ -48,8 +58,11 @@ def audit_extraction(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conform_video_records(spark: SparkSession, tables: str) -> DataFrame:
-    """The video record contract applied to every topic record."""
-    return conform(video_records(spark, tables), VIDEO, keep=("record_offset",))
+    """The video record contract applied to every topic record; valid and
+    invalid records are stored as two outputs in one pass, and both are
+    returned."""
+    conformed = conform(video_records(spark, tables), VIDEO, keep=("record_offset",))
+    return store_split(spark, conformed, "conform-video-records")
 
 
 def requeue_failed(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,9 +101,12 @@ def retry_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fan_out_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every forwarded record copied to both prediction topics."""
-    out = _fan_out(video_records(spark, tables))
-    return out.select("topic", "msg_key", "record_offset", *VIDEO_FIELDS)
+    """Every forwarded record copied to both prediction topics, stored
+    partitioned by topic; the stored rows are returned."""
+    routed = _fan_out(video_records(spark, tables)).select("topic", "msg_key", "record_offset", *VIDEO_FIELDS)
+    path = f"{new_work_dir(spark, 'fan-out-predictions')}/routed"
+    routed.write.partitionBy("topic").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
 
 
 def merge_retries(spark: SparkSession, tables: str) -> DataFrame:

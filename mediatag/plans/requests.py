@@ -16,9 +16,10 @@ from mediatag.operators.ingest import (
     accepted_requests,
     annotate_requests,
     intake_videos,
-    reject_requests,
 )
+from mediatag.operators.ingest import reject_requests as rejected_requests
 from mediatag.operators.prediction import audit_fan_out
+from mediatag.session import new_work_dir
 from mediatag.sources.tables import read_table
 
 # Size of the distinct-video sketch (log2 of its buckets): 2^14 buckets give a
@@ -45,7 +46,16 @@ def request_videos(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantined_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every message that is not a valid request, with its reason."""
-    return reject_requests(messages(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
+    return rejected_requests(messages(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
+
+
+def reject_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the quarantine table (every message that is not a valid request,
+    with its reason) and return it as stored."""
+    quarantined = quarantined_messages(spark, tables)
+    path = f"{new_work_dir(spark, 'reject-requests')}/quarantine"
+    quarantined.write.parquet(path)
+    return spark.read.schema(quarantined.schema).parquet(path)
 
 
 def request_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
