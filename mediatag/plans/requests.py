@@ -160,6 +160,36 @@ def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
                  F.count_distinct("message_id").alias("rejected_messages")))
 
 
+def redelivered_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected messages the queue delivered more than once.
+
+    A queue hands a message out again until its consumer deletes it; a
+    consumer that fails on a bad body never deletes it, so the message keeps
+    coming back with a rising receive count. Per rejected message id whose
+    highest receive count is above one: the reason of its earliest receive,
+    how many distinct receives and rows it has, its highest receive count, its
+    first and last receive, and the seconds between them.
+
+    One aggregate per message id; a message's rows are its own deliveries, so
+    no group grows with the table.
+    """
+    earliest = F.min(F.struct("receive_count", "received_at", "reason")).alias("earliest")
+    return (quarantined_messages(spark, tables)
+            .groupBy("message_id")
+            .agg(earliest,
+                 F.count_distinct("receive_count").alias("receives"),
+                 F.count(F.lit(1)).alias("delivery_rows"),
+                 F.max("receive_count").alias("highest_receive_count"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at"))
+            .where(F.col("highest_receive_count") > 1)
+            .select("message_id", F.col("earliest.reason").alias("reason"), "receives",
+                    "delivery_rows", "highest_receive_count", "first_received_at",
+                    "last_received_at",
+                    micro_seconds_between("last_received_at", "first_received_at")
+                    .alias("redelivery_span_sec")))
+
+
 # Reference SQL (DuckDB) over the stored tables, used by the tests as an
 # independent statement of what the jobs above return. Request acceptance is
 # written out from the rule itself: the first JSON object of the body, the
@@ -257,3 +287,14 @@ FROM ({REQUEST_REASONS_SQL}) r WHERE reason IS NOT NULL GROUP BY 1, 2
 QUEUE_MESSAGES_SQL = """
 SELECT message_id, sent_at, received_at, receive_count, body FROM queue_messages
 """
+
+REDELIVERED_REJECTS_SQL = f"""
+SELECT message_id,
+       min(struct_pack(rc := receive_count, ra := received_at, reason := reason)).reason AS reason,
+       count(DISTINCT receive_count) AS receives, count(*) AS delivery_rows,
+       max(receive_count) AS highest_receive_count,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1000000.0 AS redelivery_span_sec
+FROM ({REQUEST_REASONS_SQL}) r WHERE reason IS NOT NULL
+GROUP BY message_id HAVING max(receive_count) > 1
+"""
