@@ -90,3 +90,31 @@ def test_predictor_agreement_normalizes_case_and_spaces(spark, tmp_path):
     spark.createDataFrame(rows, CAT).write.parquet(f"{folder}/category_audits.parquet")
     got = {r.trace_id: r.agree for r in audits.predictor_agreement(spark, folder).collect()}
     assert got == {"t1": True, "t2": False, "t3": None}
+
+
+def test_redelivered_rejects_on_built_rows(spark, tmp_path):
+    # Made-up queue messages: a bad body received three times (one receive
+    # copied), a bad body first seen at its second receive, a bad body received
+    # once, and a valid request received twice.
+    schema = "message_id string, sent_at timestamp, received_at timestamp, receive_count int, body string"
+    bad, lost_first, once, good = "m-bad", "m-lost-first", "m-once", "m-good"
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    rows = [
+        (bad, T0, at(1), 1, '{"video_id": 1'),
+        (bad, T0, at(5), 2, '{"video_id": 1'),
+        (bad, T0, at(5), 2, '{"video_id": 1'),
+        (bad, T0, at(9), 3, '{"video_id": 1'),
+        (lost_first, T0, at(2), 2, '{"video_url": "u"}'),
+        (once, T0, at(3), 1, "null"),
+        (good, T0, at(1), 1, '{"video_id": 2, "video_url": "v"}'),
+        (good, T0, at(4), 2, '{"video_id": 2, "video_url": "v"}'),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "queue_messages.parquet"))
+    got = {r.message_id: r for r in requests.redelivered_rejects(spark, str(tmp_path)).collect()}
+    assert set(got) == {bad, lost_first}
+    b = got[bad]
+    assert (b.reason, b.receives, b.delivery_rows, b.highest_receive_count) == ("malformed", 3, 4, 3)
+    assert (b.first_received_at, b.last_received_at, b.redelivery_span_sec) == (at(1), at(9), 480.0)
+    f = got[lost_first]
+    assert (f.reason, f.receives, f.delivery_rows, f.highest_receive_count, f.redelivery_span_sec) == \
+        ("missing_video_id", 1, 1, 2, 0.0)
