@@ -318,3 +318,21 @@ SELECT worker, CAST(timezone('UTC', attempted_at) AS DATE) AS attempt_date,
        count(*) AS failures, count(DISTINCT trace_id) AS traces
 FROM extraction_attempts WHERE coalesce(failed, true) GROUP BY 1, 2, 3
 """
+
+# The audits below carry the processing time, which no SQL can state; these
+# statements give every other column and leave ``timestamp`` NULL.
+AUDIT_EXTRACTION_SQL = """
+SELECT trace_id, CAST(NULL AS TIMESTAMP) AS timestamp, 'extraction' AS stage,
+       CAST(16 AS INTEGER) AS num_frames, 'memory' AS strategy
+FROM video_records
+"""
+
+RETRY_AUDIT_TRAIL_SQL = f"""
+SELECT e.record_offset, e.attempt, e.trace_id, CAST(NULL AS TIMESTAMP) AS timestamp, a.stage,
+       CAST(a.num_frames AS INTEGER) AS num_frames, a.category,
+       CAST(a.confidence AS INTEGER) AS confidence, a.strategy
+FROM ({EXPAND_RETRIES_SQL}) e,
+     (VALUES ('extraction', 16, NULL, NULL, 'memory'),
+             ('prediction', NULL, 'commedy', 90, 'autotag'),
+             ('prediction', NULL, 'commedy', 90, 'scaleai')) a(stage, num_frames, category, confidence, strategy)
+"""
