@@ -7,7 +7,8 @@
 ``flow`` starts (or resumes) the whole dataflow over a landing folder of
 JSON-lines request messages; without ``--every`` it works off what has landed
 and exits. ``report`` runs one job over a folder of stored tables and writes
-its result as Parquet.
+its result as Parquet to a new folder (an existing folder is never
+overwritten).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from mediatag.plans import audits, extraction, models, requests
 
 REPORTS = {
     "quarantine_summary": requests.quarantine_summary,
+    "redelivered_rejects": requests.redelivered_rejects,
     "dedupe_redeliveries": requests.dedupe_redeliveries,
     "video_request_counts": requests.video_request_counts,
     "top_requested_videos": requests.top_requested_videos,
@@ -62,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     from mediatag.session import build_session
     spark = build_session("mediatag")
     if args.command == "report":
-        REPORTS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        REPORTS[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return 0
 
     from mediatag.sources.landing import ingest_requests

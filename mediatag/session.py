@@ -15,6 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+# Shuffle partitions start at this many per core (never below Spark's default
+# of 200); adaptive execution then merges them up to the advisory size, so a
+# large input never lands in a few oversized partitions.
+SHUFFLE_PARTITIONS_PER_CORE = 4
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def build_session(app_name: str = "mediatag", master: str | None = None,
@@ -23,7 +29,9 @@ def build_session(app_name: str = "mediatag", master: str | None = None,
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time, and splits skewed join partitions; the session time zone is UTC
-    because every date in the audit trail is a UTC calendar date.
+    because every date in the audit trail is a UTC calendar date. Unless
+    ``shuffle_partitions`` is given or the launch configuration sets it, the
+    shuffle partition count follows the cluster's cores.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,14 +40,18 @@ def build_session(app_name: str = "mediatag", master: str | None = None,
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder = builder.config(SHUFFLE_PARTITIONS_KEY, str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not shuffle_partitions and not spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS_KEY):
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(max(200, SHUFFLE_PARTITIONS_PER_CORE * cores)))
     return spark
 
 
