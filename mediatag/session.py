@@ -21,6 +21,10 @@ SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 # large input never lands in a few oversized partitions.
 SHUFFLE_PARTITIONS_PER_CORE = 4
 ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+# Streaming state (the ids a deduplicating stream remembers) lives in RocksDB
+# on each executor's disk rather than on the JVM heap, and only the changes of
+# each micro-batch are written to the checkpoint.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "mediatag", master: str | None = None,
@@ -41,6 +45,8 @@ def build_session(app_name: str = "mediatag", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
+        .config("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

@@ -101,7 +101,10 @@ def test_audit_store_restart_is_exactly_once(spark, tables_tiny):
     src, store, ck = f"{root}/src", f"{root}/store", f"{root}/ck"
     audits = read_table(spark, tables_tiny, "extraction_audits")
     audits.limit(100).write.parquet(src)
-    stream = lambda: spark.readStream.schema(EXTRACTION_AUDIT.struct).parquet(src)
+
+    def stream():
+        return spark.readStream.schema(EXTRACTION_AUDIT.struct).parquet(src)
+
     finish(store_audits(stream(), store, ck))
     finish(store_audits(stream(), store, ck))
     assert read_audits(spark, store, EXTRACTION_AUDIT.names).count() == 100
@@ -140,7 +143,10 @@ def test_stream_dedupe_keeps_one_row_per_message(spark):
     # Message a is redelivered an hour later, b is copied exactly, c is new.
     rows = [good(1), ("m1", T0, T0 + dt.timedelta(hours=1), 2, good(1)[4]), good(2), good(2), good(3)]
     messages(spark, rows[:3]).write.parquet(src)
-    stream = lambda: dedupe_redeliveries(spark.readStream.schema(QUEUE_MESSAGES).parquet(src))
+
+    def stream():
+        return dedupe_redeliveries(spark.readStream.schema(QUEUE_MESSAGES).parquet(src))
+
     finish(write_stage(stream(), out, ck))
     messages(spark, rows[3:]).write.mode("append").parquet(src)
     finish(write_stage(stream(), out, ck))
