@@ -10,7 +10,7 @@ from mediatag.functions.keys import (
     trace_id_of,
     utc_date,
 )
-from mediatag.functions.requests import parse_body, rejection_reason
+from mediatag.functions.requests import parse_body, rejection_reason, video_id_of
 
 __all__ = [
     "FRAMES_BUCKET",
@@ -21,4 +21,5 @@ __all__ = [
     "utc_date",
     "parse_body",
     "rejection_reason",
+    "video_id_of",
 ]

@@ -6,10 +6,13 @@ the object and any text after it are ignored; keys are case-sensitive; a
 repeated key takes its last value; other keys are ignored; a URL that is not a
 JSON string is kept as its JSON text.
 
-Spark's JSON reader with an explicit schema gives exactly these rules once
-single quotes are turned off: a value of the wrong type (a quoted number, a
-decimal, a number beyond 64 bits) or broken JSON fills the corrupt-record
-column, and an empty or blank body gives a NULL struct.
+Spark's JSON reader with an explicit schema gives these rules once single
+quotes are turned off: broken JSON fills the corrupt-record column, an empty
+or blank body gives a NULL struct, and a repeated key overwrites the earlier
+value. ``video_id`` is read as a VARIANT, which any JSON value converts to, so
+an earlier duplicate of the wrong type cannot spoil the body; the last value's
+own JSON type then decides whether it is an integer in range (a quoted
+number, a decimal or a number beyond 64 bits is not).
 """
 
 from __future__ import annotations
@@ -33,14 +36,32 @@ REASONS = (MALFORMED, MISSING_VIDEO_ID, MISSING_VIDEO_URL)
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body parsed into ``struct<video_id, video_url, _corrupt_record>``."""
+    """The body parsed into ``struct<video_id variant, video_url, _corrupt_record>``."""
     return F.from_json(F.col(body) if isinstance(body, str) else body, REQUEST_BODY, JSON_OPTIONS)
 
 
+# Variant types of a JSON integer in signed 64-bit range; a larger integer
+# or a number with a fraction or exponent is a decimal or double variant.
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _is_integer(value: Column) -> Column:
+    return F.schema_of_variant(value).isin(*INTEGER_TYPES)
+
+
+def video_id_of(parsed: Column) -> Column:
+    """``video_id`` of a parsed body as a BIGINT; NULL unless it is a JSON
+    integer in range."""
+    value = parsed.getField("video_id")
+    return F.when(_is_integer(value), F.try_variant_get(value, "$", "bigint"))
+
+
 def rejection_reason(parsed: Column) -> Column:
     """First reason that applies to a parsed body, NULL for a valid request."""
+    value = parsed.getField("video_id")
     return (
         F.when(parsed.isNull() | parsed.getField(CORRUPT_COLUMN).isNotNull(), F.lit(MALFORMED))
-        .when(parsed.getField("video_id").isNull(), F.lit(MISSING_VIDEO_ID))
+        .when(value.isNull() | F.is_variant_null(value), F.lit(MISSING_VIDEO_ID))
+        .when(~_is_integer(value), F.lit(MALFORMED))
         .when(parsed.getField("video_url").isNull(), F.lit(MISSING_VIDEO_URL))
     )

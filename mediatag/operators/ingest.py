@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mediatag.functions import decimal_key, parse_body, rejection_reason, trace_id_of
+from mediatag.functions import decimal_key, parse_body, rejection_reason, trace_id_of, video_id_of
 from mediatag.functions.keys import REQUEST_TRACE_SOURCE
 
 MESSAGE_COLUMNS = ["message_id", "sent_at", "received_at", "receive_count", "body"]
@@ -27,7 +27,7 @@ def annotate_requests(messages: DataFrame, body: str = "body") -> DataFrame:
     parsed = messages.select("*", F.explode(F.array(parse_body(body))).alias("_request"))
     return parsed.select(
         *[F.col(f"`{c}`") for c in messages.columns],
-        F.col("_request.video_id").alias("video_id"),
+        video_id_of(F.col("_request")).alias("video_id"),
         F.col("_request.video_url").alias("video_url"),
         rejection_reason(F.col("_request")).alias("reason"),
     )

@@ -162,7 +162,7 @@ TABLE_SCHEMAS = {
 # body that is not one well-formed JSON object of these types.
 CORRUPT_COLUMN = "_corrupt_record"
 REQUEST_BODY = T.StructType([
-    T.StructField("video_id", T.LongType()),
+    T.StructField("video_id", T.VariantType()),
     T.StructField("video_url", T.StringType()),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])

@@ -10,6 +10,8 @@ import datetime as dt
 import pytest
 
 from mediatag.operators.ingest import annotate_requests, intake_videos, reject_requests
+from mediatag.plans import requests
+from tests.compare import assert_same
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -47,6 +49,18 @@ CASES = [
     ('{"video_id":1,"video_url":null}', "missing_video_url", None, None),
     ('{"video_id":1,"video_url":"a","video_url":null}', "missing_video_url", None, None),
     ('  \n{ "video_id" : 3 ,\t"video_url" : "u" }\n', None, 3, "u"),
+    # A repeated key takes its last value, whatever the type of an earlier one.
+    ('{"video_id":"7","video_id":7,"video_url":"a"}', None, 7, "a"),
+    ('{"video_id":1.5,"video_id":-2,"video_url":"a"}', None, -2, "a"),
+    ('{"video_id":7,"video_id":"7","video_url":"a"}', "malformed", None, None),
+    ('{"video_id":7,"video_id":null,"video_url":"a"}', "missing_video_id", None, None),
+    ('{"video_id":null,"video_id":7,"video_url":"a"}', None, 7, "a"),
+    ('{"video_id":true,"video_url":"a"}', "malformed", None, None),
+    ('{"video_id":[7],"video_url":"a"}', "malformed", None, None),
+    ('{"video_id":{"v":7},"video_url":"a"}', "malformed", None, None),
+    ('{"video_id":-9223372036854775808,"video_url":"a"}', None, -9223372036854775808, "a"),
+    ('{"video_id":-9223372036854775809,"video_url":"a"}', "malformed", None, None),
+    ('{"video_id":7.0,"video_url":"a"}', "malformed", None, None),
 ]
 
 
@@ -109,3 +123,12 @@ def test_trace_ids_follow_the_message_not_the_body(spark):
 def test_body_is_parsed_once(messages):
     plan = intake_videos(messages)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_bodies_match_the_reference_sql(messages, tmp_path):
+    folder = str(tmp_path)
+    messages.write.parquet(f"{folder}/queue_messages.parquet")
+    assert_same(requests.quarantined_messages(messages.sparkSession, folder),
+                requests.REJECTED_REQUESTS_SQL, folder)
+    assert_same(requests.request_videos(messages.sparkSession, folder),
+                requests.ACCEPTED_VIDEOS_SQL, folder)
