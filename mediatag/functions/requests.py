@@ -4,7 +4,8 @@ A body is accepted when it is one JSON object holding ``video_id`` as a JSON
 integer in signed 64-bit range and a non-null ``video_url``. White space around
 the object and any text after it are ignored; keys are case-sensitive; a
 repeated key takes its last value; other keys are ignored; a URL that is not a
-JSON string is kept as its JSON text.
+JSON string is kept as its JSON text (white space dropped, and a number with a
+fraction or exponent written as Spark writes that number).
 
 Spark's JSON reader with an explicit schema gives these rules once single
 quotes are turned off: broken JSON fills the corrupt-record column, an empty
