@@ -20,7 +20,7 @@ from mediatag.operators.ingest import (
 from mediatag.operators.ingest import reject_requests as rejected_requests
 from mediatag.operators.prediction import audit_fan_out
 from mediatag.session import new_work_dir
-from mediatag.sources.tables import read_table
+from mediatag.sources.tables import read_table, spread_for_cpu
 
 # Size of the distinct-video sketch (log2 of its buckets): 2^14 buckets give a
 # relative standard error of about 0.8%, so every daily estimate stays well
@@ -30,23 +30,35 @@ DISTINCT_VIDEOS_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+# The body parse is spread over idle cores when the scan's tasks would keep
+# fewer than half of them busy. Spreading costs a round-robin shuffle of the
+# bodies, which pays only while most cores would otherwise wait; an input with
+# many splits is parsed where it is read.
+PARSE_BUSY_SHARE = 0.5
+
+
 def messages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "queue_messages")
 
 
+def messages_to_parse(spark: SparkSession, tables: str) -> DataFrame:
+    """The messages, spread over the cores first when too few tasks would
+    parse their bodies."""
+    return spread_for_cpu(messages(spark, tables), PARSE_BUSY_SHARE)
+
 
 def accepted_messages(spark: SparkSession, tables: str) -> DataFrame:
-    return accepted_requests(annotate_requests(messages(spark, tables)))
+    return accepted_requests(annotate_requests(messages_to_parse(spark, tables)))
 
 
 def request_videos(spark: SparkSession, tables: str) -> DataFrame:
     """Video records the intake makes from every accepted message (batch)."""
-    return intake_videos(messages(spark, tables))
+    return intake_videos(messages_to_parse(spark, tables))
 
 
 def quarantined_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every message that is not a valid request, with its reason."""
-    return rejected_requests(messages(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
+    return rejected_requests(messages_to_parse(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
 
 
 def reject_requests(spark: SparkSession, tables: str) -> DataFrame:
