@@ -39,6 +39,7 @@ REPORTS = {
     "audit_invariant_breaks": audits.audit_invariant_breaks,
     "orphan_audits": audits.orphan_audits,
     "trace_latency_quantiles": audits.trace_latency_quantiles,
+    "predictor_lag_quantiles": audits.predictor_lag_quantiles,
     "tag_videos_with_model": models.tag_videos_with_model,
 }
 

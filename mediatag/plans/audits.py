@@ -230,6 +230,39 @@ def trace_latency_quantiles(spark: SparkSession, tables: str,
             .select("publish_date", "traces", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p75")))
 
 
+def predictor_lag_quantiles(spark: SparkSession, tables: str,
+                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per extraction day and predictor, how long after a trace's first
+    extraction audit that predictor's first category audit arrived (seconds),
+    as estimated quantiles. A slow predictor shows apart from a slow
+    extraction stage; a negative lag is a prediction stored before its
+    extraction audit.
+
+    Both sides are reduced to one row per trace first (the category side with
+    one minimum per predictor), so they share their partitioning by trace id
+    and the join adds no shuffle; a trace with many audits is combined map-side.
+    """
+    ext = (extraction_audits(spark, tables)
+           .where(F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull())
+           .groupBy("trace_id").agg(F.min("timestamp").alias("extracted_at")))
+    predicted = (category_audits(spark, tables)
+                 .where(F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull())
+                 .groupBy("trace_id")
+                 .agg(*[F.min(F.when(F.col("strategy") == s, F.col("timestamp"))).alias(s)
+                        for s in (AUTOTAG, SCALEAI)]))
+    per_predictor = ext.join(predicted, "trace_id").select(
+        "extracted_at",
+        F.inline(F.array(*[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("predicted_at"))
+                           for s in (AUTOTAG, SCALEAI)])))
+    lag = micro_seconds_between("predicted_at", "extracted_at")
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+    return (per_predictor.where(F.col("predicted_at").isNotNull())
+            .groupBy(utc_date("extracted_at").alias("extraction_date"), "strategy")
+            .agg(F.count(F.lit(1)).alias("traces"), q.alias("q"))
+            .select("extraction_date", "strategy", "traces", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
 # Reference SQL (DuckDB) over the stored tables, used by the tests as an
 # independent statement of what the jobs above return.
 CONFORM_EXTRACTION_AUDITS_SQL = """

@@ -57,10 +57,59 @@ def test_intake_delay_quantile_ranks(spark, request, which):
             assert _rank_ok(delays[r.sent_date], q, got, 0.005)
 
 
+def _utc_day(ts):
+    return ts.date()
+
+
+def _first_per_trace(rows, key):
+    first = {}
+    for r in rows:
+        if r.trace_id is None or r.timestamp is None:
+            continue
+        k = key(r)
+        if k is not None and (k not in first or r.timestamp < first[k]):
+            first[k] = r.timestamp
+    return first
+
+
 def test_trace_latency_quantile_ranks(spark, tables_small):
+    start, end = {}, {}
+    for r in audits.read_table(spark, tables_small, "video_records").select("trace_id", "published_at").collect():
+        if r.trace_id is not None and r.published_at is not None:
+            start[r.trace_id] = min(start.get(r.trace_id, r.published_at), r.published_at)
+    for name in ("extraction_audits", "category_audits"):
+        for r in audits.read_table(spark, tables_small, name).select("trace_id", "timestamp").collect():
+            if r.trace_id is not None and r.timestamp is not None:
+                end[r.trace_id] = max(end.get(r.trace_id, r.timestamp), r.timestamp)
+    lat = collections.defaultdict(list)
+    for t, s in start.items():
+        if t in end:
+            lat[_utc_day(s)].append((end[t] - s).total_seconds())
     out = audits.trace_latency_quantiles(spark, tables_small).collect()
-    assert out and all(r.traces > 0 for r in out)
-    assert sum(r.traces for r in out) > 0
+    assert {r.publish_date: r.traces for r in out} == {d: len(v) for d, v in lat.items()}
+    for r in out:
+        for q, got in ((0.5, r.p50), (0.75, r.p75)):
+            assert _rank_ok(lat[r.publish_date], q, got, 0.005)
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_predictor_lag_quantile_ranks(spark, request, which):
+    tables = request.getfixturevalue(which)
+    ext_rows = audits.extraction_audits(spark, tables).select("trace_id", "timestamp").collect()
+    cat_rows = audits.category_audits(spark, tables).select("trace_id", "timestamp", "strategy").collect()
+    extracted = _first_per_trace(ext_rows, lambda r: r.trace_id)
+    predicted = _first_per_trace(
+        cat_rows, lambda r: (r.trace_id, r.strategy) if r.strategy in ("autotag", "scaleai") else None)
+    lags = collections.defaultdict(list)
+    for (t, strategy), at in predicted.items():
+        if t in extracted:
+            lags[(_utc_day(extracted[t]), strategy)].append((at - extracted[t]).total_seconds())
+    out = audits.predictor_lag_quantiles(spark, tables).collect()
+    assert {(r.extraction_date, r.strategy): r.traces for r in out} == {k: len(v) for k, v in lags.items()}
+    for r in out:
+        values = lags[(r.extraction_date, r.strategy)]
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(values, q, got, 0.005)
 
 
 def test_latest_tags_tie_rules(spark):
