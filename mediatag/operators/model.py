@@ -6,14 +6,15 @@ removed, joined to the trace's video record. Features are the tokens of the
 video URL plus a token for the video id, hashed into a fixed-width term
 frequency vector. The model is multinomial naive Bayes, trained in one
 distributed aggregation pass; its size depends only on the number of hashed
-features and of categories, never on the number of videos. Prediction runs in
+features and of categories, never on the number of videos, and the feature
+width is narrowed so that it stays within ``MODEL_BYTES_LIMIT``. Prediction runs in
 the JVM, inside the scan of the videos.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +24,12 @@ from pyspark.sql import functions as F
 from mediatag.operators.prediction import AUTOTAG, category_audit_values
 
 NUM_FEATURES = 1 << 16
+# The fitted model holds one double per category and hashed feature; it is
+# summed on the driver while training and shipped to every task that tags.
+# Its width is narrowed (by halves, down to 2^10 features) until it fits
+# this many bytes, so many distinct categories cannot exhaust memory.
+MODEL_BYTES_LIMIT = 256 * 1024 * 1024
+NARROWEST_FEATURES = 1 << 10
 TOKENS = "_tokens"
 LABEL_TEXT = "label_text"
 
@@ -53,27 +60,39 @@ def training_examples(videos: DataFrame, tags: DataFrame) -> DataFrame:
     return per_trace.join(labels, "trace_id")
 
 
+def feature_width(num_labels: int, limit: int = MODEL_BYTES_LIMIT,
+                  widest: int = NUM_FEATURES, narrowest: int = NARROWEST_FEATURES) -> int:
+    """The widest hashed feature count, from ``widest`` down by halves, whose
+    model for ``num_labels`` categories fits in ``limit`` bytes."""
+    width = widest
+    while width > narrowest and num_labels * width * 8 > limit:
+        width //= 2
+    if num_labels * width * 8 > limit:
+        raise ValueError(f"{num_labels} categories need more than {limit} bytes even with "
+                         f"{narrowest} features; normalize the categories first")
+    return width
+
+
 def train_category_model(examples: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit hashed features, a label index and naive Bayes; the returned model
-    hashes, classifies and maps the class back to its category name."""
-    indexer = StringIndexer(inputCol=LABEL_TEXT, outputCol="label", handleInvalid="skip")
-    stages = [
-        HashingTF(inputCol=TOKENS, outputCol="features", numFeatures=NUM_FEATURES),
-        indexer,
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
-                   modelType="multinomial"),
-    ]
+    """Fit a label index, hashed features and naive Bayes; the returned model
+    hashes, classifies and maps the class back to its category name.
+
+    The label index is fitted first, so the feature width can be chosen for
+    the number of categories before the classifier is trained.
+    """
     # The label index and the classifier each pass over the examples; keeping
     # them (memory, then disk) saves recomputing the label join. A lost block
     # is recomputed from its lineage.
     prepared = examples.withColumn(TOKENS, video_tokens()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = Pipeline(stages=stages).fit(prepared)
+        index = StringIndexer(inputCol=LABEL_TEXT, outputCol="label", handleInvalid="skip").fit(prepared)
+        hashing = HashingTF(inputCol=TOKENS, outputCol="features",
+                            numFeatures=feature_width(len(index.labels)))
+        classifier = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
+                                modelType="multinomial").fit(index.transform(hashing.transform(prepared)))
     finally:
         prepared.unpersist()
-    labels = fitted.stages[1].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    hashing, _index, classifier = fitted.stages
+    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=index.labels)
     return PipelineModel(stages=[hashing, classifier, to_name])
 
 
