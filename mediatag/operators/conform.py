@@ -9,10 +9,12 @@ writer can store apart with ``write_split``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mediatag.schemas import Record
+from mediatag.session import new_work_dir
 
 INVALID_FIELD = "invalid_field"
 
@@ -81,8 +83,19 @@ def write_split(conformed: DataFrame, path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("is_valid").parquet(path))
 
 
-def read_split(spark, path: str, schema) -> tuple[DataFrame, DataFrame]:
+def read_split(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
     """The two outputs of ``write_split``, as ``(valid, invalid)``."""
-    stored = spark.read.schema(schema.add("is_valid", "boolean")).parquet(path)
+    stored_schema = T.StructType([*schema.fields, T.StructField("is_valid", T.BooleanType())])
+    stored = spark.read.schema(stored_schema).parquet(path)
     return (stored.where(F.col("is_valid")).drop("is_valid"),
             stored.where(~F.col("is_valid")).drop("is_valid"))
+
+
+def store_split(spark: SparkSession, conformed: DataFrame, name: str) -> DataFrame:
+    """Store conformed rows as the valid and invalid outputs (one pass) under
+    a fresh folder of the shared root, and return both, read back, as one
+    table."""
+    path = f"{new_work_dir(spark, name)}/conformed"
+    write_split(conformed, path)
+    valid, invalid = read_split(spark, path, conformed.schema)
+    return valid.unionByName(invalid)

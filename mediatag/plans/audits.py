@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatag.functions import micro_seconds_between, utc_date
-from mediatag.operators.conform import conform
+from mediatag.operators.conform import conform, store_split
 from mediatag.operators.prediction import AUTOTAG, SCALEAI
 from mediatag.schemas import CATEGORY_AUDIT, EXTRACTION_AUDIT
 from mediatag.sources.tables import read_table
@@ -32,7 +32,6 @@ def category_audits(spark: SparkSession, tables: str) -> DataFrame:
 def conform_extraction_audits(spark: SparkSession, tables: str) -> DataFrame:
     """The extraction audit contract applied to every stored audit; valid and
     invalid rows are stored as two outputs, and both are returned."""
-    from mediatag.plans.extraction import store_split
     return store_split(spark, conform(extraction_audits(spark, tables), EXTRACTION_AUDIT),
                        "conform-extraction-audits")
 
@@ -40,7 +39,6 @@ def conform_extraction_audits(spark: SparkSession, tables: str) -> DataFrame:
 def conform_category_audits(spark: SparkSession, tables: str) -> DataFrame:
     """The category audit contract applied to every stored audit; valid and
     invalid rows are stored as two outputs, and both are returned."""
-    from mediatag.plans.extraction import store_split
     return store_split(spark, conform(category_audits(spark, tables), CATEGORY_AUDIT),
                        "conform-category-audits")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatag.functions import utc_date
-from mediatag.operators.conform import conform, read_split, write_split
+from mediatag.operators.conform import conform, store_split
 from mediatag.operators.extraction import (
     VIDEO_FIELDS,
     attach_frames_key as _attach_frames_key,
@@ -30,15 +30,6 @@ from mediatag.sources.tables import read_table
 ATTEMPT_COLUMNS = ["attempt_id", "trace_id", "video_id", "video_url", "frames_s3_key", "retry_counter"]
 
 
-def store_split(spark: SparkSession, conformed: DataFrame, name: str) -> DataFrame:
-    """Store conformed rows as the valid and invalid outputs (one pass) and
-    return both, read back, as one table."""
-    path = f"{new_work_dir(spark, name)}/conformed"
-    write_split(conformed, path)
-    valid, invalid = read_split(spark, path, conformed.schema)
-    return valid.unionByName(invalid)
-
-
 def video_records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "video_records")
 
