@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediatag.llm import line_dedup, packing, quality, simhash
+from mediatag.llm import (
+    licenses,
+    line_dedup,
+    neighbours,
+    packing,
+    piece_codec,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
+from mediatag.llm.known_licenses import known_texts
 from mediatag.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -33,14 +44,47 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document after line deduplication, with the number of lines it lost."""
+    """For every document, its lines before and after line deduplication and a CRC-32 of the rest."""
     docs = read_table(spark, tables, "documents")
     lines = F.size(F.split("text", "\n"))
-    return line_dedup.drop_repeated_lines(docs.withColumn("n_lines", lines)).select(
-        "doc_id", "text", "n_lines", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    return line_dedup.drop_repeated_lines(docs.select("doc_id", "text", lines.alias("n_lines"))).select(
+        "doc_id", "n_lines", F.when(F.col("text") == "", 0).otherwise(lines).alias("n_kept_lines"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document piece in sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, tables, "documents"),
                                   tokenizer_path(BYTE_TOKENIZER))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = read_table(spark, tables, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 40 even shards."""
+    return sharding.assign_shards(read_table(spark, tables, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096."""
+    return token_counts.count_tokens(read_table(spark, tables, "documents"),
+                                     tokenizer_path(PIECE_TOKENIZER))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that documents, or single lines of them, are under."""
+    known = spark.createDataFrame(known_texts(), "license string, text string")
+    return licenses.find_licenses(read_table(spark, tables, "documents"), known)
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text they decode to."""
+    model = tokenizer_path(PIECE_TOKENIZER)
+    coded = piece_codec.encode(read_table(spark, tables, "documents"), model)
+    text = piece_codec.decode(F.col("ids"), model)
+    return coded.select("doc_id", F.size("ids").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"))
