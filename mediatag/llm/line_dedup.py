@@ -31,26 +31,30 @@ def _lines(texts: DataFrame, *more: str) -> DataFrame:
     """Every line that holds a word, with its place and a 128-bit key of its text."""
     lines = texts.select("doc_id", "text_hash", *more,
                          F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    line = F.trim(F.translate("raw", "\t\r\x0b\f", "    "))
+    line = F.btrim("raw", F.lit(" \t\r\x0b\f"))
     return lines.select(
         F.struct("doc_id", "text_hash", "line_no").alias("place"), *more, line.alias("line"),
         F.xxhash64(line).alias("k1"), F.xxhash64(F.lit(1), line).alias("k2")).where("line <> ''")
 
 
-def _parts(words: Column) -> Column:
-    """Keys of the first and last words of a line, shared by any line one edit away.
+def _part_length(size: Column) -> Column:
+    """Words in the first and in the last part of a line: about half, growing in steps."""
+    return F.floor(size / (2 * STEP)).cast("int") * STEP
 
-    Lines of n and n + 1 words must agree on the length of a part, so it grows
-    in steps, and a line at a step has the keys of both lengths.
+
+def _parts(line: Column) -> Column:
+    """Keys of the first (even places) and last words (odd places) of a line.
+
+    Lines of n and n + 1 words must agree on the length of a part, so a line at
+    a step has the keys of both lengths.
     """
-    size = F.size(words)
+    size = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
     def keys(length: Column) -> Column:
-        return F.array(F.xxhash64(F.lit(1), length, F.slice(words, 1, length)),
-                       F.xxhash64(F.lit(2), length, F.slice(words, size - length + 1, length)))
+        return F.array(*(F.xxhash64(F.lit(side), length, F.call_function(
+            "substring_index", line, F.lit(" "), length * side)) for side in (1, -1)))
 
-    here = F.floor(size / (2 * STEP)).cast("int") * STEP
-    shorter = F.floor((size - 1) / (2 * STEP)).cast("int") * STEP
+    here, shorter = _part_length(size), _part_length(size - 1)
     return F.when(size < MIN_EDIT_WORDS, F.array().cast("array<long>")).when(
         here == shorter, keys(here)).otherwise(F.concat(keys(here), keys(shorter)))
 
@@ -70,15 +74,24 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     Lines of equal length that differ in word i agree without it; a line with
     one word more agrees, without that word, with the shorter line as it is.
+    Places inside a part that the line shares are left out, unless it shares
+    both parts.
     """
-    chained = lines.select("place", "words", _chain(F.col("words")).alias("before"),
-                           _chain(F.reverse("words")).alias("after"))
     size = F.size("words")
-    without = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.xxhash64(
-        size - 1, i, F.get("before", i), F.get("after", size - 1 - i)))
-    whole = F.transform(F.sequence(F.lit(0), size), lambda i: F.xxhash64(
-        size, i, F.get("before", i), F.get("after", size - i)))
-    return chained.select("place", F.explode(F.concat(without, whole)).alias("variant"))
+    part = _part_length(size - 1)
+    low = F.when(F.array_contains("sides", 1), 0).otherwise(part)
+    high = F.when(F.array_contains("sides", 0), size).otherwise(size - part)
+    chained = lines.select("k1", size.alias("size"), low.alias("low"), high.alias("high"),
+                           _chain(F.col("words")).alias("before"),
+                           _chain(F.reverse("words")).alias("after"))
+
+    def keys(left: Column, last: Column) -> Column:
+        return F.transform(F.sequence("low", last), lambda i: F.xxhash64(
+            left, i, F.get("before", i), F.get("after", left - i)))
+
+    size, high = F.col("size"), F.col("high")
+    return chained.select("k1", F.explode(F.concat(
+        keys(size - 1, F.least(high, size - 1)), keys(size, high))).alias("variant"))
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -97,25 +110,27 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 
 def _edited(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """``k1, k2`` of the lines with an earlier line one edit away."""
-    parts = distinct.select("k1", "first", F.explode("parts").alias("part"))
+    parts = distinct.select("k1", "first", F.posexplode("parts").alias("at", "part"))
     shared = (parts.groupBy("part").agg(F.min("k1").alias("low"), F.max("k1").alias("high"))
               .where("low <> high").select("part"))
     wanted = parts.join(shared, "part", "left_semi").groupBy(
         F.col("first.doc_id").alias("wanted_id"), F.col("first.text_hash").alias("wanted_hash")
-    ).agg(F.collect_set("first.line_no").alias("wanted"))
+    ).agg(F.collect_set(F.struct("first.line_no", (F.col("at") % 2).alias("side"))).alias("wanted"))
     found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))
                        & (F.col("text_hash") == F.col("wanted_hash")))
-    near = (_lines(found, "wanted").where(F.array_contains("wanted", F.col("place.line_no")))
-            .select("place", "k1", "k2", F.split("line", " ").alias("words"))
-            .dropDuplicates(["place"]).checkpoint())
+    sides = F.transform(F.filter("wanted", lambda w: w["line_no"] == F.col("place.line_no")),
+                        lambda w: w["side"])
+    near = (_lines(found, "wanted").withColumn("sides", sides).where(F.size("sides") > 0)
+            .select("place", "k1", "k2", "sides", F.split("line", " ").alias("words"))
+            .dropDuplicates(["k1", "k2"]).checkpoint())
     variants = _variants(near)
-    groups = variants.groupBy("variant").agg(
-        F.min("place").alias("earliest"), F.max("place").alias("latest")).where(
-        "earliest < latest").select("variant", "earliest")
-    matches = (variants.join(groups, "variant").where("earliest < place")
-               .select("place", "earliest").distinct())
+    common = (variants.groupBy("variant").agg(F.min("k1").alias("low"), F.max("k1").alias("high"))
+              .where("low <> high").select("variant"))
+    members = variants.join(common, "variant", "left_semi").join(near, "k1").select(
+        "variant", "k1", "k2", "place", "words").checkpoint()
+    earliest = members.groupBy("variant").agg(F.min("place").alias("earliest"))
     earlier = near.select(F.col("place").alias("earliest"), F.col("words").alias("earlier_words"))
-    return (matches.join(near, "place").join(earlier, "earliest")
+    return (members.join(earliest, "variant").where("earliest < place").join(earlier, "earliest")
             .where(_within_one_edit(F.col("words"), F.col("earlier_words")))
             .select("k1", "k2").distinct())
 
@@ -131,7 +146,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     comes first.
     """
     texts = _keyed(docs)
-    distinct = (_lines(texts).withColumn("parts", _parts(F.split("line", " ")))
+    distinct = (_lines(texts).withColumn("parts", _parts(F.col("line")))
                 .groupBy("k1", "k2").agg(F.min("place").alias("first"), F.max("place").alias("last"),
                                          F.first("parts").alias("parts"))).checkpoint()
     edited = _edited(texts, distinct.select("k1", "first", "parts")).withColumn("edited", F.lit(True))
