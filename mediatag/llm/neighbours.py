@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 48
+LINES = 32
 # Share of the lines on which a vector must lie in the window to be verified.
 COLLISION_SHARE = 0.7
 GROWTH = 1.3
@@ -33,7 +33,7 @@ class SortedLines:
     """Sorted projections of one block of vectors, one line after the other."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.squares = ids, vectors, (vectors ** 2).sum(axis=1)
         random = np.random.default_rng(vectors.shape[1])
         self.axes = random.standard_normal((vectors.shape[1], LINES))
         values = (vectors @ self.axes).T
@@ -54,8 +54,8 @@ class SortedLines:
         low = high = np.searchsorted(self.values, centre)
         collisions, distance = np.zeros(rows, np.int64), np.full(rows, np.inf)
         unseen = ~own
-        # Start with windows that hold a few vectors.
-        beside = np.clip(low + k, 0, len(self.values) - 1)
+        # Start with windows that hold about an eighth of the block.
+        beside = np.clip(low + rows // 16 + 1, 0, len(self.values) - 1)
         width = float(np.median(np.abs(self.values[beside] - centre))) or self.reach / rows
         while True:
             left = np.searchsorted(self.values, np.maximum(centre - width, self.steps - self.reach))
@@ -68,14 +68,18 @@ class SortedLines:
             collisions += np.bincount(np.concatenate(fresh), minlength=rows)
             found = np.flatnonzero((collisions >= COLLISION_SHARE * LINES) & unseen)
             unseen[found] = False
-            distance[found] = np.sqrt(((self.vectors[found] - query) ** 2).sum(axis=1))
-            farthest = np.partition(distance, wanted - 1)[wanted - 1]
+            distance[found] = self.squares[found] - 2 * (self.vectors[found] @ query) + query @ query
+            farthest = np.sqrt(max(0.0, np.partition(distance, wanted - 1)[wanted - 1]))
             if MARGIN * farthest <= width or not unseen.any():
                 break
             width *= GROWTH
-        near = np.flatnonzero(distance <= farthest)
-        near = near[np.lexsort((self.ids[near], distance[near]))][:k]
-        return self.ids[near], distance[near]
+        # Squares taken apart are off in their last digits: take a few more and measure those.
+        near = np.argpartition(distance, min(wanted, rows - 1))
+        limit = distance[near[:wanted]].max() + 1e-9 * (query @ query)
+        near = np.flatnonzero(distance <= limit)
+        exact = np.sqrt(((self.vectors[near] - query) ** 2).sum(axis=1))
+        first = np.lexsort((self.ids[near], exact))[:k]
+        return self.ids[near[first]], exact[first]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
