@@ -39,17 +39,17 @@ def trace_id_of(message_id: Column | str, source: str = REQUEST_TRACE_SOURCE) ->
 
     The lower-case hex MD5 of ``source:message_id`` laid out 8-4-4-4-12. Every
     delivery of one message gets the same trace, and two messages with equal
-    bodies get different ones.
+    bodies get different ones. A NULL message id gives a NULL trace.
     """
     h = F.md5(F.concat(F.lit(source + ":"), _col(message_id)))
-    return F.concat_ws(
+    return F.when(h.isNotNull(), F.concat_ws(
         "-",
         F.substring(h, 1, 8),
         F.substring(h, 9, 4),
         F.substring(h, 13, 4),
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
-    )
+    ))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -58,8 +58,9 @@ def utc_date(ts: Column | str) -> Column:
     Days since the epoch are counted from the instant itself, so no time-zone
     rule is involved.
     """
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000.0)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(_col(ts)), F.lit(86_400_000_000)
+    days = F.call_function("div", micros - F.pmod(micros, day), day)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def micro_seconds_between(end: Column | str, start: Column | str) -> Column:

@@ -26,6 +26,10 @@ from mediatag.schemas import CORRUPT_COLUMN, REQUEST_BODY
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Keys that a request does not need may hold anything, however long or deep.
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
 }
 

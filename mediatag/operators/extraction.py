@@ -99,8 +99,7 @@ def expand_retries(videos: DataFrame, fail_count: Column, retry_max: int = RETRY
     }).drop("_c", "_f")
 
 
-def settle_retries(videos: DataFrame, fail_count: Column, retry_max: int = RETRY_MAX,
-                   max_rounds: int | None = None) -> DataFrame:
+def settle_retries(videos: DataFrame, fail_count: Column, retry_max: int = RETRY_MAX) -> DataFrame:
     """Run extraction rounds until nothing is requeued; all forwarded rows.
 
     Round 0 takes every record; each later round takes the rows the previous
@@ -113,7 +112,6 @@ def settle_retries(videos: DataFrame, fail_count: Column, retry_max: int = RETRY
     c0 = F.coalesce(F.col("retry_counter"), F.lit(0)).cast("int")
     current = videos.withColumns({"_f": fail_count, "retry_counter": c0, "round": F.lit(0)})
     forwarded = []
-    r = 0
     while True:
         failed = F.col("round") < F.col("_f")
         requeue = failed & (F.col("retry_counter") < retry_max)
@@ -127,8 +125,7 @@ def settle_retries(videos: DataFrame, fail_count: Column, retry_max: int = RETRY
         requeued = (step.where(F.col("_requeue")).drop("failed", "_requeue")
                     .withColumn("round", F.col("round") + 1))
         requeued = requeued.checkpoint(eager=True)
-        r += 1
-        if requeued.isEmpty() or (max_rounds is not None and r >= max_rounds):
+        if requeued.isEmpty():
             break
         current = requeued
     return reduce(lambda a, b: a.unionByName(b), forwarded).withColumn("round", F.col("round").cast("int"))

@@ -24,6 +24,8 @@ def annotate_requests(messages: DataFrame, body: str = "body") -> DataFrame:
     the optimizer from copying the JSON parse into each filter that later
     selects accepted or rejected rows, so every body is parsed exactly once.
     """
+    # Without this setting an object that repeats a key is no valid VARIANT.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = messages.select("*", F.explode(F.array(parse_body(body))).alias("_request"))
     return parsed.select(
         *[F.col(f"`{c}`") for c in messages.columns],

@@ -23,13 +23,9 @@ from pyspark.sql import functions as F
 
 from mediatag.operators.prediction import AUTOTAG, category_audit_values
 
-NUM_FEATURES = 1 << 16
-# The fitted model holds one double per category and hashed feature; it is
-# summed on the driver while training and shipped to every task that tags.
-# Its width is narrowed (by halves, down to 2^10 features) until it fits
-# this many bytes, so many distinct categories cannot exhaust memory.
-MODEL_BYTES_LIMIT = 256 * 1024 * 1024
-NARROWEST_FEATURES = 1 << 10
+# Hashed features of a video. The fitted model holds one number per category
+# and feature.
+NUM_FEATURES = 1 << 14
 TOKENS = "_tokens"
 LABEL_TEXT = "label_text"
 
@@ -60,25 +56,10 @@ def training_examples(videos: DataFrame, tags: DataFrame) -> DataFrame:
     return per_trace.join(labels, "trace_id")
 
 
-def feature_width(num_labels: int, limit: int = MODEL_BYTES_LIMIT,
-                  widest: int = NUM_FEATURES, narrowest: int = NARROWEST_FEATURES) -> int:
-    """The widest hashed feature count, from ``widest`` down by halves, whose
-    model for ``num_labels`` categories fits in ``limit`` bytes."""
-    width = widest
-    while width > narrowest and num_labels * width * 8 > limit:
-        width //= 2
-    if num_labels * width * 8 > limit:
-        raise ValueError(f"{num_labels} categories need more than {limit} bytes even with "
-                         f"{narrowest} features; normalize the categories first")
-    return width
-
-
-def train_category_model(examples: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+def train_category_model(examples: DataFrame, smoothing: float = 1.0,
+                         num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit a label index, hashed features and naive Bayes; the returned model
     hashes, classifies and maps the class back to its category name.
-
-    The label index is fitted first, so the feature width can be chosen for
-    the number of categories before the classifier is trained.
     """
     # The label index and the classifier each pass over the examples; keeping
     # them (memory, then disk) saves recomputing the label join. A lost block
@@ -87,7 +68,7 @@ def train_category_model(examples: DataFrame, smoothing: float = 1.0) -> Pipelin
     try:
         index = StringIndexer(inputCol=LABEL_TEXT, outputCol="label", handleInvalid="skip").fit(prepared)
         hashing = HashingTF(inputCol=TOKENS, outputCol="features",
-                            numFeatures=feature_width(len(index.labels)))
+                            numFeatures=num_features)
         classifier = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
                                 modelType="multinomial").fit(index.transform(hashing.transform(prepared)))
     finally:

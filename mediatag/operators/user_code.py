@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,9 +33,9 @@ Model = Callable[[pd.DataFrame], tuple[pd.Series, pd.Series]]
 
 
 def _frames_key(video_id, bucket: str) -> str | None:
-    if video_id is None or pd.isna(video_id):
+    if video_id is None:
         return None
-    return f"s3://{bucket}/{int(video_id)}{FRAMES_SUFFIX}"
+    return f"s3://{bucket}/{video_id}{FRAMES_SUFFIX}"
 
 
 def extract_with(videos: DataFrame, fn: Extractor, retry_max: int = RETRY_MAX,
@@ -45,55 +46,54 @@ def extract_with(videos: DataFrame, fn: Extractor, retry_max: int = RETRY_MAX,
     tried until an attempt succeeds or a failure finds ``c + attempt`` at the
     limit. The function must be idempotent: a lost task runs its rows again.
     """
-    fields = videos.schema.fields
-    out_schema = T.StructType(
-        [f for f in fields if f.name != "retry_counter"]
-        + [T.StructField("retry_counter", T.IntegerType()),
-           T.StructField("attempt", T.IntegerType()),
-           T.StructField("failed", T.BooleanType()),
-           T.StructField("error", T.StringType())])
-    names = [f.name for f in out_schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kept = [f for f in videos.schema.fields if f.name != "retry_counter"]
+    added = [("retry_counter", T.IntegerType(), pa.int32()), ("attempt", T.IntegerType(), pa.int32()),
+             ("failed", T.BooleanType(), pa.bool_()), ("error", T.StringType(), pa.string())]
+    out_schema = T.StructType([*kept, *(T.StructField(name, kind) for name, kind, _ in added)])
+
+    def attempts(rec: dict) -> Iterator[dict]:
+        first = rec.get("retry_counter") or 0
+        key = _frames_key(rec.get("video_id"), bucket)
+        for attempt in range(max(1, retry_max - first + 1)):
+            seen = dict(rec, retry_counter=first + attempt, attempt=attempt)
+            try:
+                fn(seen, key)
+            except Exception as e:
+                yield dict(seen, failed=True, error=str(e))
+            else:
+                yield dict(seen, failed=False, error=None)
+                return
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for rec in batch.to_dict("records"):
-                c = rec.get("retry_counter")
-                c = 0 if c is None or pd.isna(c) else int(c)
-                key = _frames_key(rec.get("video_id"), bucket)
-                attempt = 0
-                while True:
-                    seen = dict(rec, retry_counter=c + attempt, attempt=attempt)
-                    try:
-                        fn(seen, key)
-                        rows.append(dict(seen, failed=False, error=None))
-                        break
-                    except Exception as e:
-                        rows.append(dict(seen, failed=True, error=str(e)))
-                        if c + attempt >= retry_max:
-                            break
-                    attempt += 1
-            out = pd.DataFrame(rows, columns=names)
-            out["retry_counter"] = out["retry_counter"].astype("Int32")
-            out["attempt"] = out["attempt"].astype("Int32")
-            yield out
-
-    return videos.mapInPandas(run, out_schema)
+            arrow = pa.schema([*(batch.schema.field(f.name) for f in kept),
+                               *((name, kind) for name, _, kind in added)])
+            rows = [row for rec in batch.to_pylist() for row in attempts(rec)]
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+
+    return videos.mapInArrow(run, out_schema)
+
+
+def _exact(batch: pa.Array) -> pd.DataFrame:
+    """A batch as pandas columns in which integers stay integers beside NULLs."""
+    exact = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}
+    return pa.Table.from_struct_array(batch).to_pandas(types_mapper=exact.get)
 
 
 def model_udf(load_model: Callable[[], Model], columns: list[str]):
-    """An iterator pandas UDF that loads the model once per task and returns
+    """An iterator Arrow UDF that loads the model once per task and returns
     ``struct<category string, confidence int>`` for each row."""
     result = T.StructType([T.StructField("category", T.StringType()),
                            T.StructField("confidence", T.IntegerType())])
 
-    @F.pandas_udf(result)
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(result)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for batch in batches:
-            category, confidence = model(batch[columns])
-            yield pd.DataFrame({"category": pd.Series(category, dtype="object").values,
-                                "confidence": pd.Series(confidence).astype("Int32").values})
+            category, confidence = model(_exact(batch)[columns])
+            yield pa.StructArray.from_arrays(
+                [pa.array(category, pa.string(), from_pandas=True),
+                 pa.array(confidence, pa.int32(), from_pandas=True)], ["category", "confidence"])
 
     return predict
 

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mediatag.operators.model import tag_with_model, train_category_model, training_examples
 from mediatag.plans.audits import latest_tags_of
 from mediatag.sources.tables import read_table
 
-# Share of traces held out from training to measure accuracy.
-HOLDOUT_BUCKETS = 5
-
 
 def labeled_examples(spark: SparkSession, tables: str) -> DataFrame:
     videos = read_table(spark, tables, "video_records")
@@ -19,14 +15,8 @@ def labeled_examples(spark: SparkSession, tables: str) -> DataFrame:
     return training_examples(videos, tags)
 
 
-def is_held_out(trace_id: str = "trace_id"):
-    """A fixed fifth of the traces, chosen by hash so that reruns and lost
-    tasks always pick the same ones."""
-    return F.pmod(F.xxhash64(trace_id), F.lit(HOLDOUT_BUCKETS)) == 0
-
-
 def tag_videos_with_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Every topic record tagged by the model trained on the other traces."""
+    """Every topic record tagged by the model trained on all labelled traces."""
     examples = labeled_examples(spark, tables)
-    model = train_category_model(examples.where(~is_held_out()))
+    model = train_category_model(examples)
     return tag_with_model(read_table(spark, tables, "video_records"), model)

@@ -8,7 +8,6 @@ when the session runs in local mode and names no checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,7 +68,7 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` or ``setCheckpointDir``.
 
     When it is unset and the session is local (tests, a laptop), a fresh
     temporary folder is named instead and registered as the checkpoint folder.
@@ -86,6 +85,8 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
         except Exception:
             root = None
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -101,9 +102,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, in whichever file system its path names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job under the shared root."""
     path = f"{shared_root(spark)}/mediatag/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    ensure_dir(spark, path)
     return path

@@ -49,23 +49,3 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, table_path(folder, name)))
-
-
-def spread_for_cpu(df: DataFrame, busy_share: float = 1.0) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy per-row work.
-
-    A scan has one task per file split, so an input of a few large splits
-    would run on a few cores. It is repartitioned (round robin) to the
-    default parallelism only when its tasks would keep fewer than
-    ``busy_share`` of the cores busy; an input with enough splits, as on a
-    cluster reading many files, is left as it is and pays no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores * busy_share:
-            return df.repartition(cores)
-    except Exception:
-        return df
-    return df

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mediatag.functions import decimal_key
 from mediatag.schemas import CATEGORY_AUDIT, EXTRACTION_AUDIT, VIDEO, Record
+from mediatag.session import ensure_dir
 
 TOPIC_FORMAT = "parquet"
 
@@ -40,8 +41,26 @@ TOPIC_RECORDS = {
     CATEGORY_AUDIT_TOPIC: CATEGORY_AUDIT,
 }
 
+# Who may write to each topic. A stream over a topic has one source for each of
+# them from its first start, so it can restart whichever writes next. A topic
+# not listed here has backfills only.
+BACKFILL = "backfill"
+PRODUCERS = {
+    IMAGE_EXTRACTION: ("intake", "extraction", BACKFILL),
+    AUTOTAG_TOPIC: ("extraction", BACKFILL),
+    SCALE_AI_TOPIC: ("extraction", BACKFILL),
+    EXTRACTION_AUDIT_TOPIC: ("extraction", BACKFILL),
+    CATEGORY_AUDIT_TOPIC: ("autotag", "scaleai", "merged", BACKFILL),
+}
+
+
+def producers_of(topic: str) -> tuple[str, ...]:
+    return PRODUCERS.get(topic, (BACKFILL,))
+
 
 def topic_path(root: str, topic: str, producer: str | None = None) -> str:
+    if producer is not None and producer not in producers_of(topic):
+        raise ValueError(f"{producer!r} is not among the producers of {topic!r}: {producers_of(topic)}")
     base = f"{root.rstrip('/')}/{topic}"
     return base if producer is None else f"{base}/producer={producer}"
 
@@ -85,43 +104,30 @@ def append(records: DataFrame, root: str, topic: str, producer: str,
 
 
 def publish_keyed(videos: DataFrame, root: str, topic: str = IMAGE_EXTRACTION,
-                  producer: str = "default", checkpoint: str | None = None,
+                  producer: str = BACKFILL, checkpoint: str | None = None,
                   trigger: dict | None = None, extra: tuple[str, ...] = ()) -> StreamingQuery | None:
     """Append video records to a topic under the key ``str(video_id)``."""
     return append(keyed(videos, extra), root, topic, producer, checkpoint, trigger)
 
 
 def publish_unkeyed(records: DataFrame, record: Record, root: str, topic: str,
-                    producer: str = "default", checkpoint: str | None = None,
+                    producer: str = BACKFILL, checkpoint: str | None = None,
                     trigger: dict | None = None) -> StreamingQuery | None:
     """Append records to a topic with no message key."""
     return append(unkeyed(records, record), root, topic, producer, checkpoint, trigger)
 
 
-def _producers(spark: SparkSession, root: str, topic: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(topic_path(root, topic))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(path)
-                  if s.isDirectory() and s.getPath().getName().startswith("producer="))
-
-
 def read_topic(spark: SparkSession, root: str, topic: str, streaming: bool = False,
                schema: T.StructType | None = None) -> DataFrame:
     """Every record of a topic, as a batch backfill or as a stream.
 
-    A stream follows the producers present when it starts.
+    A stream reads all producers of the topic, those that write later included.
     """
     schema = schema or topic_schema(TOPIC_RECORDS[topic])
-    dirs = _producers(spark, root, topic)
-    if not dirs:
-        if streaming:
-            raise FileNotFoundError(f"topic {topic!r} under {root} has no producer yet")
-        return spark.createDataFrame([], schema)
-    if streaming:
-        parts = [spark.readStream.schema(schema).format(TOPIC_FORMAT).load(d) for d in dirs]
-    else:
-        parts = [spark.read.schema(schema).format(TOPIC_FORMAT).load(d) for d in dirs]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    reader = (spark.readStream if streaming else spark.read).schema(schema).format(TOPIC_FORMAT)
+    parts = []
+    for producer in producers_of(topic):
+        path = topic_path(root, topic, producer)
+        ensure_dir(spark, path)
+        parts.append(reader.load(path))
+    return reduce(DataFrame.unionByName, parts)

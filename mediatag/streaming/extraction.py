@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mediatag.operators.extraction import RETRY_MAX, attach_frames_key, failed_flag, forward_attempts
-from mediatag.operators.prediction import audit_extraction, fan_out_predictions
+from mediatag.operators.prediction import audit_extraction
+from mediatag.operators.user_code import Extractor, extract_with
 from mediatag.schemas import EXTRACTION_AUDIT
 from mediatag.sources import topics
 from mediatag.streaming.runner import AVAILABLE_NOW, Layout, write_stage
@@ -69,20 +70,29 @@ def start_frame_extraction(spark: SparkSession, attempts: DataFrame, layout: Lay
                                       topics.EXTRACTION_AUDIT_TOPIC, "extraction",
                                       layout.checkpoint("extraction_audit"), trigger)
 
-    def predict_routes(rows: DataFrame) -> StreamingQuery:
-        routed = fan_out_predictions(rows.select(*topics.VIDEO.names))
-        return write_stage(routed.select("topic", "msg_key", *topics.VIDEO.names), layout.routed,
-                           layout.checkpoint("routing"), trigger, "routing", ("topic",))
+    branches = tee(spark, layout.forwarded, schema, {"requeue": requeue, "audit": audit})
+    forwarded = read_stage(spark, layout.forwarded, schema)
+    return [stage_query, *branches, *start_routing(forwarded, layout, trigger)]
 
-    branches = tee(spark, layout.forwarded, schema,
-                   {"requeue": requeue, "audit": audit, "prediction": predict_routes})
-    return [stage_query, *branches]
 
+def start_routing(forwarded: DataFrame, layout: Layout, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Copy every forwarded video to the topic of each predictor."""
+    return [topics.publish_keyed(forwarded, layout.topics, topic, "extraction",
+                                 layout.checkpoint(f"routing_{topic}"), trigger)
+            for topic in (topics.AUTOTAG_TOPIC, topics.SCALE_AI_TOPIC)]
 
-def start_default_extraction(videos: DataFrame, layout: Layout,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """The default extractor: every record succeeds and gets its frames key;
-    the forwarded records are written once to the forwarded table."""
-    forwarded = attach_frames_key(videos).withColumn("failed", F.lit(False))
+
+def start_extraction(videos: DataFrame, layout: Layout, trigger: dict | None = None,
+                     extractor: Extractor | None = None) -> StreamingQuery:
+    """Extract frames and write the forwarded records once to the forwarded table.
+
+    A user's ``extractor`` is tried again for a video it fails on, up to the
+    retry limit, and every attempt is forwarded. Without one every record
+    succeeds and gets its frames key.
+    """
+    if extractor is None:
+        forwarded = attach_frames_key(videos).withColumn("failed", F.lit(False))
+    else:
+        forwarded = forward_attempts(extract_with(videos, extractor))
     return write_stage(forwarded, layout.forwarded, layout.checkpoint("extraction"),
                        trigger, "extraction")

@@ -1,13 +1,13 @@
 """The whole dataflow, from queue messages to the stored audit tables.
 
-Six checkpointed queries, each with one writer:
+Seven checkpointed queries, each with one writer:
 
 1. ``request_intake``: accepted messages to the extraction topic.
 2. ``quarantine``: rejected messages, with their reason, to the quarantine table.
 3. ``extraction``: extraction-topic videos through the extractor, forwarded
    rows written once.
-4. ``routing``: forwarded rows copied to both prediction topics, stored
-   partitioned by topic for outside consumers.
+4. ``routing``: forwarded rows copied to the topic of each predictor, which
+   outside consumers may read too (one query a topic).
 5. ``extraction_audit_store``: one extraction audit per forwarded row.
 6. ``category_audit_store``: each predictor over its topic's rows, merged into
    the category audit table.
@@ -20,33 +20,35 @@ every query from its checkpoint: nothing is lost or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mediatag.operators.prediction import TRAIL_COLUMNS, TRAIL_TYPES, audit_extraction, fan_out_predictions
+from mediatag.operators.prediction import TRAIL_COLUMNS, TRAIL_TYPES, audit_extraction
+from mediatag.operators.user_code import Extractor, Model
 from mediatag.schemas import VIDEO
+from mediatag.session import ensure_dir
 from mediatag.sources import topics
 from mediatag.sources.audit_store import read_audits, store_audits
-from mediatag.streaming.extraction import start_default_extraction
+from mediatag.streaming.extraction import start_extraction, start_routing
 from mediatag.streaming.intake import start_request_intake
-from mediatag.streaming.prediction import predict_routed
-from mediatag.streaming.runner import AVAILABLE_NOW, Layout, finish, write_stage
+from mediatag.streaming.prediction import predict_topics
+from mediatag.streaming.runner import AVAILABLE_NOW, Layout, finish
 
 FORWARDED_COLUMNS = [*VIDEO.names, "failed"]
 
 
-def ensure_dir(spark: SparkSession, path: str) -> None:
-    """Create a folder a stream will read before its writer's first batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
-
 def run_pipeline(spark: SparkSession, messages: DataFrame, layout: Layout,
-                 trigger: dict | None = None) -> list[StreamingQuery]:
+                 trigger: dict | None = None, extractor: Extractor | None = None,
+                 models: dict[str, Callable[[], Model]] | None = None) -> list[StreamingQuery]:
     """Start (or resume) the dataflow over a stream of queue messages.
 
+    ``extractor`` and ``models`` (by strategy) are a user's code; without them
+    every extraction succeeds and each predictor gives its fixed category.
+    Videos that other jobs put back on the extraction topic are extracted too.
+
     With the default ``availableNow`` trigger the call returns once every
     query has drained its input and stopped.
     """
@@ -59,29 +61,19 @@ def run_pipeline(spark: SparkSession, messages: DataFrame, layout: Layout,
         if drain:
             finish(*qs)
 
-    intake_dir = topics.topic_path(layout.topics, topics.IMAGE_EXTRACTION, "intake")
-    for path in (intake_dir, layout.forwarded, layout.routed):
-        ensure_dir(spark, path)
-
+    ensure_dir(spark, layout.forwarded)
     layer(*start_request_intake(messages, layout, trigger))
 
-    topic_schema = topics.topic_schema(VIDEO).add("message_id", "string").add("received_at", "timestamp")
-    videos = spark.readStream.schema(topic_schema).parquet(intake_dir)
-    layer(start_default_extraction(videos.select(*VIDEO.names), layout, trigger))
+    videos = topics.read_topic(spark, layout.topics, topics.IMAGE_EXTRACTION, streaming=True)
+    layer(start_extraction(videos.select(*VIDEO.names), layout, trigger, extractor))
 
     fwd_schema = topics.topic_schema(VIDEO).add("failed", "boolean")
     forwarded = spark.readStream.schema(fwd_schema).parquet(layout.forwarded).select(*FORWARDED_COLUMNS)
-    routed_rows = fan_out_predictions(forwarded.select(*VIDEO.names)).select("topic", "msg_key", *VIDEO.names)
-    routing = write_stage(routed_rows, layout.routed, layout.checkpoint("routing"), trigger,
-                          "routing", ("topic",))
-    extraction_store = store_audits(audit_extraction(forwarded), layout.extraction_audits,
-                                    layout.checkpoint("extraction_audit_store"), trigger,
-                                    "extraction_audit_store")
-    layer(routing, extraction_store)
-
-    routed_schema = topics.topic_schema(VIDEO).add("topic", "string")
-    routed = spark.readStream.schema(routed_schema).parquet(layout.routed)
-    layer(store_audits(predict_routed(routed), layout.category_audits,
+    layer(*start_routing(forwarded, layout, trigger),
+          store_audits(audit_extraction(forwarded), layout.extraction_audits,
+                       layout.checkpoint("extraction_audit_store"), trigger, "extraction_audit_store"))
+
+    layer(store_audits(predict_topics(spark, layout, models), layout.category_audits,
                        layout.checkpoint("category_audit_store"), trigger, "category_audit_store"))
     return started
 

@@ -9,6 +9,7 @@ checkpoint, so together they neither lose a message nor count one twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mediatag.operators.ingest import (
@@ -49,9 +50,10 @@ REDELIVERY_WINDOW = "4 days"
 def dedupe_redeliveries(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
     """A stream of messages with redeliveries and copies dropped.
 
-    Each message id is kept in state for ``window`` past the watermark of
-    arrival time, so a redelivery inside the window is dropped, and state
-    stays bounded by the ids seen in that window.
+    Each message id is remembered for ``window`` from when the stream read it,
+    which bounds the state. The clock is that of the stream, not the arrival
+    time in the message, so a new message is kept however late it comes.
     """
-    return (messages.withWatermark("received_at", window)
-            .dropDuplicatesWithinWatermark(["message_id"]))
+    return (messages.withColumn("_seen_at", F.current_timestamp())
+            .withWatermark("_seen_at", window)
+            .dropDuplicatesWithinWatermark(["message_id"]).drop("_seen_at"))

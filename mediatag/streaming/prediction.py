@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mediatag.operators.prediction import (
@@ -21,6 +20,7 @@ from mediatag.operators.prediction import (
     predict_autotag,
     predict_scaleai,
 )
+from mediatag.operators.user_code import Model, predict_with
 from mediatag.schemas import CATEGORY_AUDIT
 from mediatag.sources import topics
 from mediatag.streaming.runner import AVAILABLE_NOW, Layout
@@ -54,9 +54,15 @@ def start_merged_predictions(videos: DataFrame, layout: Layout,
                          "merge_category_audits")
 
 
-def predict_routed(routed: DataFrame) -> DataFrame:
-    """Category audits for routed videos: each predictor takes the rows of its
-    own topic (on a table partitioned by topic, only that partition is read)."""
-    parts = [PREDICTORS[s](routed.where(F.col("topic") == t), None)
-             for s, t in PREDICTOR_TOPICS.items()]
+def predict_topics(spark: SparkSession, layout: Layout,
+                   models: dict[str, Callable[[], Model]] | None = None) -> DataFrame:
+    """Category audits of both predictors, each over the stream of its own topic.
+
+    ``models`` gives the loader of a user's model for a predictor, by strategy.
+    """
+    parts = []
+    for strategy, topic in PREDICTOR_TOPICS.items():
+        videos = topics.read_topic(spark, layout.topics, topic, streaming=True)
+        load = (models or {}).get(strategy)
+        parts.append(predict_with(videos, load, strategy) if load else PREDICTORS[strategy](videos, None))
     return merge_category_audits(*parts)

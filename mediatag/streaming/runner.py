@@ -42,10 +42,6 @@ class Layout:
     def forwarded(self) -> str:
         return f"{self.root}/tables/forwarded"
 
-    @property
-    def routed(self) -> str:
-        return f"{self.root}/tables/routed"
-
     @property
     def extraction_audits(self) -> str:
         return f"{self.root}/tables/extraction_audits"

@@ -48,14 +48,3 @@ def test_invariant_check_meets_in_one_aggregate(spark, tables_small):
     plan = plan_of(audits.audit_invariant_breaks(spark, tables_small))
     # One shuffle to deduplicate record offsets, one for the per-trace counts.
     assert plan.count("Exchange hashpartitioning") == 2
-
-
-def test_parse_is_spread_only_when_most_cores_would_wait(spark):
-    from mediatag.sources.tables import spread_for_cpu
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(1000).coalesce(1)
-    many = spark.range(1000).repartition(cores)
-    assert spread_for_cpu(few, 0.5).rdd.getNumPartitions() == cores
-    assert spread_for_cpu(many, 0.5) is many
-    stream = spark.readStream.format("rate").load()
-    assert spread_for_cpu(stream, 0.5) is stream

@@ -61,6 +61,11 @@ CASES = [
     ('{"video_id":-9223372036854775808,"video_url":"a"}', None, -9223372036854775808, "a"),
     ('{"video_id":-9223372036854775809,"video_url":"a"}', "malformed", None, None),
     ('{"video_id":7.0,"video_url":"a"}', "malformed", None, None),
+    ('{"video_id":1,"video_url":"a","x":NaN}', "malformed", None, None),
+    ('{"video_id":1,"video_url":"a","x":Infinity}', "malformed", None, None),
+    ('{"video_id":1,"video_url":"a","x":' + "9" * 1200 + "}", None, 1, "a"),
+    ('{"video_id":1,"video_url":"a","x":' + "[" * 1100 + "]" * 1100 + "}", None, 1, "a"),
+    ('{"video_id":{"a":1,"a":2},"video_id":7,"video_url":"a"}', None, 7, "a"),
 ]
 
 
@@ -127,7 +132,9 @@ def test_body_is_parsed_once(messages):
 
 def test_bodies_match_the_reference_sql(messages, tmp_path):
     folder = str(tmp_path)
-    messages.write.parquet(f"{folder}/queue_messages.parquet")
+    # The reference SQL's own parser takes NaN and Infinity for numbers.
+    messages.where("body is null or not body rlike 'NaN|Infinity'").write.parquet(
+        f"{folder}/queue_messages.parquet")
     assert_same(requests.quarantined_messages(messages.sparkSession, folder),
                 requests.REJECTED_REQUESTS_SQL, folder)
     assert_same(requests.request_videos(messages.sparkSession, folder),

@@ -90,12 +90,12 @@ def test_topics_are_append_only_and_separate(spark):
     root = tempfile.mkdtemp(prefix="mediatag-topics-")
     v = spark.createDataFrame([(1, "u1", "t1", None, 0), (-2, "u2", "t2", "k", 3), (None, "u3", "t3", None, 1)],
                               VIDEO.struct)
-    topics.publish_keyed(v, root, topics.IMAGE_EXTRACTION, producer="a")
-    topics.publish_keyed(v.limit(1), root, topics.IMAGE_EXTRACTION, producer="b")
+    topics.publish_keyed(v, root, topics.IMAGE_EXTRACTION, producer="intake")
+    topics.publish_keyed(v.limit(1), root, topics.IMAGE_EXTRACTION, producer="extraction")
     topics.publish_keyed(v, root, topics.AUTOTAG_TOPIC)
     got = topics.read_topic(spark, root, topics.IMAGE_EXTRACTION).collect()
     assert len(got) == 4
     assert sorted((r.msg_key or "", r.video_id or 0) for r in got) == [("", 0), ("-2", -2), ("1", 1), ("1", 1)]
-    topics.publish_keyed(v, root, topics.IMAGE_EXTRACTION, producer="a")
+    topics.publish_keyed(v, root, topics.IMAGE_EXTRACTION, producer="intake")
     assert topics.read_topic(spark, root, topics.IMAGE_EXTRACTION).count() == 7
     assert topics.read_topic(spark, root, "missing-topic", schema=topics.topic_schema(VIDEO)).count() == 0

@@ -9,6 +9,7 @@ import collections
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,62 @@ def test_stream_dedupe_keeps_one_row_per_message(spark):
     finish(write_stage(stream(), out, ck))
     ids = [r.message_id for r in read_written(spark, out, QUEUE_MESSAGES).collect()]
     assert sorted(ids) == ["m1", "m2", "m3"]
+
+
+def test_late_new_message_survives_the_stream_dedupe(spark):
+    from mediatag.streaming.intake import dedupe_redeliveries
+    root = run_dir()
+    late = ("old", T0, T0 - dt.timedelta(days=30), 1, "{}")
+    for rows in ([good(1)], [late, good(1)]):
+        messages(spark, rows).write.mode("append").parquet(f"{root}/src")
+        stream = spark.readStream.schema(QUEUE_MESSAGES).parquet(f"{root}/src")
+        finish(write_stage(dedupe_redeliveries(stream), f"{root}/out", f"{root}/ck"))
+    found = read_written(spark, f"{root}/out", QUEUE_MESSAGES).collect()
+    assert sorted(r.message_id for r in found) == ["m1", "old"]
+
+
+def test_old_files_and_broken_lines_are_ingested(spark):
+    root = run_dir()
+    landing = f"{root}/landing"
+    land_messages(messages(spark, [good(1)]), landing)
+    old = time.time() - 30 * 86400
+    broken = '{"message_id": "cut off", "bo'
+    with open(f"{landing}/old.json", "w") as file:
+        file.write(broken + "\n")
+    os.utime(f"{landing}/old.json", (old, old))
+    for _ in range(2):
+        finish(write_stage(ingest_requests(spark, landing, 1), f"{root}/out", f"{root}/ck"))
+    found = read_written(spark, f"{root}/out", QUEUE_MESSAGES).collect()
+    assert sorted(r.body for r in found) == sorted([good(1)[4], broken])
+
+
+def fails_twice(record, frames_key):
+    """A stand-in extractor: the first two attempts at an odd video fail."""
+    if record["video_id"] % 2 and record["attempt"] < 2:
+        raise OSError("no frames")
+
+
+def one_category():
+    return lambda videos: (["news"] * len(videos), [50] * len(videos))
+
+
+def test_flow_with_user_code_feeds_every_predictor_topic(spark):
+    from mediatag.sources import topics
+    layout = Layout(run_dir())
+    landing = f"{layout.root}/landing"
+    for batch in ([good(1, 9), good(2, 10)], [good(3, 11)]):
+        land_messages(messages(spark, batch), landing)
+        run_pipeline(spark, ingest_requests(spark, landing), layout, extractor=fails_twice,
+                     models={"autotag": one_category})
+    # Three attempts at each odd video and one at the even one.
+    trail = stored_audit_trail(spark, layout)
+    counts = collections.Counter((r.audit_type, r.strategy, r.category) for r in trail.collect())
+    assert counts == {("extraction", "memory", None): 7, ("category", "autotag", "news"): 7,
+                      ("category", "scaleai", "commedy"): 7}
+    for topic in (topics.AUTOTAG_TOPIC, topics.SCALE_AI_TOPIC):
+        assert topics.read_topic(spark, layout.topics, topic).count() == 7
+    # A video that another job puts back on the topic is taken up after a restart.
+    back = topics.read_topic(spark, layout.topics, topics.AUTOTAG_TOPIC).where("video_id = 10")
+    topics.publish_keyed(back, layout.topics)
+    run_pipeline(spark, ingest_requests(spark, landing), layout, extractor=fails_twice)
+    assert stored_audit_trail(spark, layout).count() == 24

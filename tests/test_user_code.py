@@ -53,3 +53,21 @@ def test_model_loads_once_per_task_and_sees_its_rows(spark):
     assert by_trace["t10"].category == "c%d" % (70 % 3) and by_trace["t10"].confidence == 70
     assert {r.strategy for r in out} == {"autotag"} and {r.stage for r in out} == {"prediction"}
     assert loads.value <= 4
+
+
+def test_large_ids_stay_exact_beside_a_null(spark):
+    large = 2**53 + 1
+    seen = spark.sparkContext.accumulator(0)
+
+    def check(record, frames_key):
+        if record["video_id"] == large and frames_key.endswith(f"/{large}.tfrecord"):
+            seen.add(1)
+
+    def load():
+        return lambda batch: ([str(v) for v in batch["video_id"]], [1] * len(batch))
+
+    rows = [(1, large, "u", "t1", None, 0), (2, None, None, None, None, None)]
+    videos = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    assert {r.video_id for r in extract_with(videos, check).collect()} == {large, None}
+    assert seen.value == 1
+    assert {r.category for r in predict_with(videos, load, "autotag").collect()} == {str(large), "<NA>"}
