@@ -13,7 +13,7 @@ model's own merges give.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -27,6 +27,7 @@ from mediatag.llm.pieces import MARK, Vocabulary
 from mediatag.llm.token_counts import merged_symbols
 
 REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_WORDS = 500_000
 # Texts whose distinct words are encoded together, as a number of letters.
 LETTERS_PER_TRIE = 4_000_000
 
@@ -38,6 +39,7 @@ class TrieEncoder:
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.ids))
         self.stays: dict[tuple[str, str], bool] = {}
+        self.words: dict[str, bytes] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the letters of both pieces ends in these two pieces."""
@@ -58,10 +60,12 @@ class TrieEncoder:
                 return piece
         return word[end - 1:end]
 
-    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Token ids of each distinct word as 32-bit numbers."""
-        found, before, last = {}, "", [""]
-        for word in sorted(words):
+    def encode(self, words: set[str]) -> dict[str, bytes]:
+        """Token ids of at least these words as 32-bit numbers; those met before are kept."""
+        if len(self.words) >= REMEMBERED_WORDS:
+            self.words = {}
+        found, before, last = self.words, "", [""]
+        for word in sorted(words - found.keys()):
             marked = MARK + word
             del last[len(commonprefix((before, marked))) + 1:]
             for end in range(len(last), len(marked) + 1):
