@@ -12,9 +12,8 @@ model's own merges give.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from os.path import commonprefix
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -32,33 +31,64 @@ REMEMBERED_WORDS = 500_000
 LETTERS_PER_TRIE = 4_000_000
 
 
+class TokenBytes(dict):
+    """Token ids of pieces as 32-bit numbers; an unknown letter has those of its bytes."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__({piece: pack("=i", at) for piece, at in vocabulary.ids.items()})
+        self.byte_ids = vocabulary.byte_ids
+
+    def __missing__(self, letter: str) -> bytes:
+        return b"".join([pack("=i", self.byte_ids[byte]) for byte in letter.encode("utf-8", "replace")])
+
+
+def _shared_letters(left: str, right: str) -> int:
+    """How many letters both words begin with."""
+    for at, (a, b) in enumerate(zip(left, right)):
+        if a != b:
+            return at
+    return min(len(left), len(right))
+
+
 class TrieEncoder:
     """Encodes words in sorted order, sharing the work on common prefixes."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.ids))
+        self.scores = vocabulary.scores
+        self.tokens = TokenBytes(vocabulary)
+        # By their last three letters, the lengths that pieces can have, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in vocabulary.ids:
+            if len(piece) > 2:
+                lengths.setdefault(piece[-3:], {2}).add(len(piece))
+        self.lengths = {ending: tuple(sorted(found, reverse=True)) for ending, found in lengths.items()}
         self.stays: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the letters of both pieces ends in these two pieces."""
-        found = self.stays.get((left, right))
-        if found is None:
-            found = merged_symbols(left + right, self.vocabulary.scores) == [left, right]
-            if len(self.stays) >= REMEMBERED_PAIRS:
-                self.stays.clear()
-            self.stays[left, right] = found
+        found = merged_symbols(left + right, self.scores) == [left, right]
+        if len(self.stays) >= REMEMBERED_PAIRS:
+            self.stays.clear()
+        self.stays[left, right] = found
         return found
 
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        """The piece that the encoding of ``word[:end]`` ends with."""
-        for start in range(max(0, end - self.longest), end - 1):
-            piece = word[start:end]
-            if piece in self.vocabulary.ids and (
-                    not start or self._stay_apart(last[start], piece)):
-                return piece
-        return word[end - 1:end]
+    def _follow(self, word: str, last: list[str]) -> None:
+        """Go on along ``word``: ``last`` gets the piece that each longer prefix ends with."""
+        tokens, lengths, stays = self.tokens, self.lengths, self.stays
+        for end in range(len(last), len(word) + 1):
+            found = word[end - 1]
+            for length in lengths.get(word[max(0, end - 3):end], (2,)):
+                start = end - length
+                if start < 0:
+                    continue
+                piece = word[start:end]
+                if piece in tokens:
+                    apart = not start or stays.get((last[start], piece))
+                    if apart or apart is None and self._stay_apart(last[start], piece):
+                        found = piece
+                        break
+            last.append(found)
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
         """Token ids of at least these words as 32-bit numbers; those met before are kept."""
@@ -67,24 +97,17 @@ class TrieEncoder:
         found, before, last = self.words, "", [""]
         for word in sorted(words - found.keys()):
             marked = MARK + word
-            del last[len(commonprefix((before, marked))) + 1:]
-            for end in range(len(last), len(marked) + 1):
-                last.append(self._last_piece(marked, end, last))
+            del last[_shared_letters(before, marked) + 1:]
+            self._follow(marked, last)
             found[word], before = self._ids(last), marked
         return found
 
     def _ids(self, last: list[str]) -> bytes:
-        ids, end = array("i"), len(last) - 1
+        pieces, end = [], len(last) - 1
         while end:
-            piece = last[end]
-            known = self.vocabulary.ids.get(piece)
-            if known is None:
-                ids.extend(self.vocabulary.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace")))
-            else:
-                ids.append(known)
-            end -= len(piece)
-        ids.reverse()
-        return ids.tobytes()
+            pieces.append(self.tokens[last[end]])
+            end -= len(last[end])
+        return b"".join(reversed(pieces))
 
 
 def _runs(texts: list[str | None]) -> Iterator[list[str | None]]:
