@@ -43,7 +43,7 @@ def conform_category_audits(spark: SparkSession, tables: str) -> DataFrame:
                        "conform-category-audits")
 
 
-def _latest_first_key() -> Column:
+def latest_first_key() -> Column:
     """Sort key whose minimum is the current tag of a (trace, strategy):
     latest timestamp, then higher confidence (NULL lowest), then the smaller
     category by code point (NULL last)."""
@@ -60,7 +60,7 @@ def _latest_first_key() -> Column:
 def latest_tags_of(audits: DataFrame) -> DataFrame:
     tagged = audits.where(F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull()
                           & F.col("strategy").isin(AUTOTAG, SCALEAI))
-    return (tagged.groupBy("trace_id", "strategy").agg(F.min(_latest_first_key()).alias("t"))
+    return (tagged.groupBy("trace_id", "strategy").agg(F.min(latest_first_key()).alias("t"))
             .select("trace_id", "strategy", "t.category", "t.confidence", "t.tagged_at"))
 
 

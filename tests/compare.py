@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ("queue_messages", "video_records", "extraction_attempts", "extraction_audits",
-          "category_audits")
+          "category_audits", "video_details")
 
 
 def duck(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
