@@ -39,6 +39,12 @@ def video_tokens() -> Column:
     return F.concat(url, vid)
 
 
+def text_tokens() -> Column:
+    """Words of a video's title, description and tags."""
+    text = F.concat_ws(" ", "title", "description", "tags")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0)
+
+
 def normalized_category(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
@@ -57,14 +63,15 @@ def training_examples(videos: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def train_category_model(examples: DataFrame, smoothing: float = 1.0,
-                         num_features: int = NUM_FEATURES) -> PipelineModel:
+                         num_features: int = NUM_FEATURES, tokens: Column | None = None) -> PipelineModel:
     """Fit a label index, hashed features and naive Bayes; the returned model
-    hashes, classifies and maps the class back to its category name.
+    hashes, classifies and maps the class back to its category name. It learns
+    from ``tokens``, by default those of the video's URL and id.
     """
     # The label index and the classifier each pass over the examples; keeping
     # them (memory, then disk) saves recomputing the label join. A lost block
     # is recomputed from its lineage.
-    prepared = examples.withColumn(TOKENS, video_tokens()).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = examples.withColumn(TOKENS, video_tokens() if tokens is None else tokens).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         index = StringIndexer(inputCol=LABEL_TEXT, outputCol="label", handleInvalid="skip").fit(prepared)
         hashing = HashingTF(inputCol=TOKENS, outputCol="features",
@@ -77,10 +84,11 @@ def train_category_model(examples: DataFrame, smoothing: float = 1.0,
     return PipelineModel(stages=[hashing, classifier, to_name])
 
 
-def apply_category_model(videos: DataFrame, model: PipelineModel) -> DataFrame:
+def apply_category_model(videos: DataFrame, model: PipelineModel,
+                         tokens: Column | None = None) -> DataFrame:
     """The videos with ``predicted_category`` and ``predicted_confidence``
     (the model's probability of that category, as a percentage)."""
-    scored = model.transform(videos.withColumn(TOKENS, video_tokens()))
+    scored = model.transform(videos.withColumn(TOKENS, video_tokens() if tokens is None else tokens))
     confidence = F.round(F.array_max(vector_to_array("probability")) * 100).cast("int")
     return scored.withColumn("predicted_confidence", confidence).drop(
         TOKENS, "features", "rawPrediction", "probability", "prediction")

@@ -39,12 +39,13 @@ def _frames_key(video_id, bucket: str) -> str | None:
 
 
 def extract_with(videos: DataFrame, fn: Extractor, retry_max: int = RETRY_MAX,
-                 bucket: str = FRAMES_BUCKET) -> DataFrame:
+                 bucket: str = FRAMES_BUCKET, once: bool = False) -> DataFrame:
     """Every extraction attempt made on every video: the input columns plus
     ``attempt``, ``failed`` and ``error``, with ``retry_counter`` as it was
     before the attempt. A record with ``c`` as its counter (NULL as 0) is
     tried until an attempt succeeds or a failure finds ``c + attempt`` at the
-    limit. The function must be idempotent: a lost task runs its rows again.
+    limit. With ``once`` each record is tried once, and trying it again is left to
+    the caller. The function must be idempotent: a lost task runs its rows again.
     """
     kept = [f for f in videos.schema.fields if f.name != "retry_counter"]
     added = [("retry_counter", T.IntegerType(), pa.int32()), ("attempt", T.IntegerType(), pa.int32()),
@@ -54,7 +55,7 @@ def extract_with(videos: DataFrame, fn: Extractor, retry_max: int = RETRY_MAX,
     def attempts(rec: dict) -> Iterator[dict]:
         first = rec.get("retry_counter") or 0
         key = _frames_key(rec.get("video_id"), bucket)
-        for attempt in range(max(1, retry_max - first + 1)):
+        for attempt in range(1 if once else max(1, retry_max - first + 1)):
             seen = dict(rec, retry_counter=first + attempt, attempt=attempt)
             try:
                 fn(seen, key)

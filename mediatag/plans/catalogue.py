@@ -96,7 +96,8 @@ def backfill_missing_predictions(spark: SparkSession, tables: str, store: str |
     """
     audits = read_table(spark, tables, "category_audits").select("trace_id", "strategy")
     if store:
-        audits = audits.union(spark.read.schema("trace_id string, strategy string").parquet(store))
+        audits = audits.union(spark.read.schema("trace_id string, strategy string").parquet(store)
+                              .select("trace_id", "strategy"))
     path = store or f"{new_work_dir(spark, 'prediction-backfill')}/category_audits"
     # Stored and returned rows must have the same time, and reading the store
     # again must not change what is missing.
@@ -105,7 +106,7 @@ def backfill_missing_predictions(spark: SparkSession, tables: str, store: str |
     return added
 
 
-def _compared(category: str) -> Column:
+def compared_category(category: str) -> Column:
     """A category without outer spaces and in lower case; NULL if nothing is left."""
     return F.nullif(F.lower(F.trim(category)), F.lit(""))
 
@@ -113,11 +114,11 @@ def _compared(category: str) -> Column:
 def predictor_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """Precision and recall of both predictors per category, against the editors' categories."""
     truth = read_table(spark, tables, "video_details").select(
-        "video_id", _compared("category").alias("truth")).where("truth is not null")
+        "video_id", compared_category("category").alias("truth")).where("truth is not null")
     traces = read_table(spark, tables, "video_records").where(
         "trace_id is not null and video_id is not null").select("trace_id", "video_id").distinct()
     tags = latest_tags_of(read_table(spark, tables, "category_audits")).select(
-        "trace_id", "strategy", _compared("category").alias("guess"))
+        "trace_id", "strategy", compared_category("category").alias("guess"))
     # Counting pairs of categories first leaves few rows for the rest.
     pairs = traces.join(truth, "video_id").join(tags, "trace_id").groupBy(
         "strategy", "truth", "guess").agg(F.count("*").alias("n"))

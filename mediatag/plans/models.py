@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mediatag.operators.model import tag_with_model, train_category_model, training_examples
+from mediatag.operators.model import (
+    LABEL_TEXT,
+    apply_category_model,
+    tag_with_model,
+    text_tokens,
+    train_category_model,
+    training_examples,
+)
 from mediatag.plans.audits import latest_tags_of
+from mediatag.plans.catalogue import compared_category
 from mediatag.sources.tables import read_table
 
+# Texts are short beside the vocabulary, so unseen words must weigh little.
+TEXT_SMOOTHING = 0.1
+
 
 def labeled_examples(spark: SparkSession, tables: str) -> DataFrame:
     videos = read_table(spark, tables, "video_records")
@@ -20,3 +32,27 @@ def tag_videos_with_model(spark: SparkSession, tables: str) -> DataFrame:
     examples = labeled_examples(spark, tables)
     model = train_category_model(examples)
     return tag_with_model(read_table(spark, tables, "video_records"), model)
+
+
+def categorise(details: DataFrame) -> DataFrame:
+    """``video_id, category, confidence`` for the videos without a category.
+
+    Learned from the title, description and tags of those that have one. A
+    video without any text gets the most likely category; without a single
+    categorised video the category is NULL and the confidence 0.
+    """
+    details = details.withColumn(LABEL_TEXT, compared_category("category"))
+    examples = details.where(F.col(LABEL_TEXT).isNotNull())
+    uncategorised = details.where(F.col(LABEL_TEXT).isNull())
+    if examples.isEmpty():
+        return uncategorised.select("video_id", F.lit(None).cast("string").alias("category"),
+                                    F.lit(0).alias("confidence"))
+    model = train_category_model(examples, smoothing=TEXT_SMOOTHING, tokens=text_tokens())
+    return apply_category_model(uncategorised, model, text_tokens()).select(
+        "video_id", F.col("predicted_category").alias("category"),
+        F.col("predicted_confidence").alias("confidence"))
+
+
+def categorise_videos(spark: SparkSession, tables: str) -> DataFrame:
+    """A category for every video that the editors have left without one."""
+    return categorise(read_table(spark, tables, "video_details"))

@@ -61,9 +61,7 @@ def start_frame_extraction(spark: SparkSession, attempts: DataFrame, layout: Lay
     schema = stage.schema
 
     def requeue(rows: DataFrame) -> StreamingQuery:
-        return topics.publish_keyed(rows.where(F.col("requeued")), layout.topics,
-                                    topics.IMAGE_EXTRACTION, "extraction",
-                                    layout.checkpoint("requeue"), trigger)
+        return start_requeue(rows, layout, trigger)
 
     def audit(rows: DataFrame) -> StreamingQuery:
         return topics.publish_unkeyed(audit_extraction(rows), EXTRACTION_AUDIT, layout.topics,
@@ -75,6 +73,12 @@ def start_frame_extraction(spark: SparkSession, attempts: DataFrame, layout: Lay
     return [stage_query, *branches, *start_routing(forwarded, layout, trigger)]
 
 
+def start_requeue(forwarded: DataFrame, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+    """Put failed videos that have retries left back on the extraction topic."""
+    return topics.publish_keyed(forwarded.where("requeued"), layout.topics, topics.IMAGE_EXTRACTION,
+                                "extraction", layout.checkpoint("requeue"), trigger)
+
+
 def start_routing(forwarded: DataFrame, layout: Layout, trigger: dict | None = None) -> list[StreamingQuery]:
     """Copy every forwarded video to the topic of each predictor."""
     return [topics.publish_keyed(forwarded, layout.topics, topic, "extraction",
@@ -86,13 +90,13 @@ def start_extraction(videos: DataFrame, layout: Layout, trigger: dict | None = N
                      extractor: Extractor | None = None) -> StreamingQuery:
     """Extract frames and write the forwarded records once to the forwarded table.
 
-    A user's ``extractor`` is tried again for a video it fails on, up to the
-    retry limit, and every attempt is forwarded. Without one every record
-    succeeds and gets its frames key.
+    A user's ``extractor`` is tried once a record, and every attempt is
+    forwarded; ``start_requeue`` sends those that failed round again. Without
+    an extractor every record succeeds and gets its frames key.
     """
     if extractor is None:
         forwarded = attach_frames_key(videos).withColumn("failed", F.lit(False))
     else:
-        forwarded = forward_attempts(extract_with(videos, extractor))
+        forwarded = forwarded_attempts(extract_with(videos, extractor, once=True))
     return write_stage(forwarded, layout.forwarded, layout.checkpoint("extraction"),
                        trigger, "extraction")

@@ -1,11 +1,12 @@
 """The whole dataflow, from queue messages to the stored audit tables.
 
-Seven checkpointed queries, each with one writer:
+Checkpointed queries, each with one writer:
 
 1. ``request_intake``: accepted messages to the extraction topic.
 2. ``quarantine``: rejected messages, with their reason, to the quarantine table.
 3. ``extraction``: extraction-topic videos through the extractor, forwarded
-   rows written once.
+   rows written once. With a user's extractor, ``requeue`` puts failed videos
+   back on the extraction topic.
 4. ``routing``: forwarded rows copied to the topic of each predictor, which
    outside consumers may read too (one query a topic).
 5. ``extraction_audit_store``: one extraction audit per forwarded row.
@@ -32,12 +33,19 @@ from mediatag.schemas import VIDEO
 from mediatag.session import ensure_dir
 from mediatag.sources import topics
 from mediatag.sources.audit_store import read_audits, store_audits
-from mediatag.streaming.extraction import start_extraction, start_routing
+from mediatag.streaming.extraction import start_extraction, start_requeue, start_routing
 from mediatag.streaming.intake import start_request_intake
 from mediatag.streaming.prediction import predict_topics
 from mediatag.streaming.runner import AVAILABLE_NOW, Layout, finish
 
-FORWARDED_COLUMNS = [*VIDEO.names, "failed"]
+FORWARDED_COLUMNS = [*VIDEO.names, "failed", "requeued"]
+
+
+def _requeued_videos(spark: SparkSession, layout: Layout) -> int:
+    """How many videos extraction has put back on its topic so far."""
+    path = topics.topic_path(layout.topics, topics.IMAGE_EXTRACTION, "extraction")
+    ensure_dir(spark, path)
+    return spark.read.schema(topics.topic_schema(VIDEO)).parquet(path).count()
 
 
 def run_pipeline(spark: SparkSession, messages: DataFrame, layout: Layout,
@@ -46,7 +54,9 @@ def run_pipeline(spark: SparkSession, messages: DataFrame, layout: Layout,
     """Start (or resume) the dataflow over a stream of queue messages.
 
     ``extractor`` and ``models`` (by strategy) are a user's code; without them
-    every extraction succeeds and each predictor gives its fixed category.
+    every extraction succeeds and each predictor gives its fixed category. A
+    video on which the extractor fails goes back to the extraction topic until
+    it succeeds or has no retries left.
     Videos that other jobs put back on the extraction topic are extracted too.
 
     With the default ``availableNow`` trigger the call returns once every
@@ -64,11 +74,17 @@ def run_pipeline(spark: SparkSession, messages: DataFrame, layout: Layout,
     ensure_dir(spark, layout.forwarded)
     layer(*start_request_intake(messages, layout, trigger))
 
-    videos = topics.read_topic(spark, layout.topics, topics.IMAGE_EXTRACTION, streaming=True)
-    layer(start_extraction(videos.select(*VIDEO.names), layout, trigger, extractor))
-
-    fwd_schema = topics.topic_schema(VIDEO).add("failed", "boolean")
+    fwd_schema = topics.topic_schema(VIDEO).add("failed", "boolean").add("requeued", "boolean")
     forwarded = spark.readStream.schema(fwd_schema).parquet(layout.forwarded).select(*FORWARDED_COLUMNS)
+    before = None
+    while before is None or _requeued_videos(spark, layout) > before:
+        before = _requeued_videos(spark, layout)
+        videos = topics.read_topic(spark, layout.topics, topics.IMAGE_EXTRACTION, streaming=True)
+        layer(start_extraction(videos.select(*VIDEO.names), layout, trigger, extractor))
+        if extractor:
+            layer(start_requeue(forwarded, layout, trigger))
+        if not (extractor and drain):
+            break  # without retries there is one pass, and running queries feed each other
     layer(*start_routing(forwarded, layout, trigger),
           store_audits(audit_extraction(forwarded), layout.extraction_audits,
                        layout.checkpoint("extraction_audit_store"), trigger, "extraction_audit_store"))

@@ -184,7 +184,7 @@ def test_old_files_and_broken_lines_are_ingested(spark):
 
 def fails_twice(record, frames_key):
     """A stand-in extractor: the first two attempts at an odd video fail."""
-    if record["video_id"] % 2 and record["attempt"] < 2:
+    if record["video_id"] % 2 and record["retry_counter"] < 2:
         raise OSError("no frames")
 
 
