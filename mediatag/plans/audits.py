@@ -43,7 +43,7 @@ def conform_category_audits(spark: SparkSession, tables: str) -> DataFrame:
                        "conform-category-audits")
 
 
-def latest_first_key() -> Column:
+def _latest_first_key() -> Column:
     """Sort key whose minimum is the current tag of a (trace, strategy):
     latest timestamp, then higher confidence (NULL lowest), then the smaller
     category by code point (NULL last)."""
@@ -60,7 +60,7 @@ def latest_first_key() -> Column:
 def latest_tags_of(audits: DataFrame) -> DataFrame:
     tagged = audits.where(F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull()
                           & F.col("strategy").isin(AUTOTAG, SCALEAI))
-    return (tagged.groupBy("trace_id", "strategy").agg(F.min(latest_first_key()).alias("t"))
+    return (tagged.groupBy("trace_id", "strategy").agg(F.min(_latest_first_key()).alias("t"))
             .select("trace_id", "strategy", "t.category", "t.confidence", "t.tagged_at"))
 
 
@@ -69,6 +69,14 @@ def latest_tags(spark: SparkSession, tables: str) -> DataFrame:
     return latest_tags_of(category_audits(spark, tables))
 
 
+def latest_tags_by_trace(audits: DataFrame) -> DataFrame:
+    """``trace_id`` with the current tag of each predictor as a struct, or NULL, in one aggregate."""
+    stamped = audits.where(F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull())
+    return stamped.groupBy("trace_id").agg(*(
+        F.min(F.when(F.col("strategy") == strategy, _latest_first_key())).alias(strategy)
+        for strategy in (AUTOTAG, SCALEAI)))
+
+
 def _normalized(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
@@ -79,12 +87,9 @@ def predictor_agreement(spark: SparkSession, tables: str) -> DataFrame:
     Case and surrounding white space do not matter; spelling does. The two
     tags of a trace meet in one aggregate, with no join.
     """
-    tags = latest_tags_of(category_audits(spark, tables))
-    both = tags.groupBy("trace_id").agg(
-        F.max(F.when(F.col("strategy") == AUTOTAG, F.struct("category"))).alias("a"),
-        F.max(F.when(F.col("strategy") == SCALEAI, F.struct("category"))).alias("s"),
-    ).where(F.col("a").isNotNull() & F.col("s").isNotNull())
-    a, s = F.col("a.category"), F.col("s.category")
+    both = latest_tags_by_trace(category_audits(spark, tables)).where(
+        F.col(AUTOTAG).isNotNull() & F.col(SCALEAI).isNotNull())
+    a, s = F.col(AUTOTAG)["category"], F.col(SCALEAI)["category"]
     agree = F.when(a.isNull() | s.isNull(), F.lit(None).cast("boolean")) \
         .otherwise(_normalized(a) == _normalized(s))
     return both.select("trace_id", a.alias("autotag_category"), s.alias("scaleai_category"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mediatag.functions import frames_key
 from mediatag.operators.prediction import AUTOTAG, SCALEAI, category_audit_values
-from mediatag.plans.audits import LATEST_TAGS_SQL, latest_first_key, latest_tags_of
+from mediatag.plans.audits import LATEST_TAGS_SQL, latest_tags_by_trace, latest_tags_of
 from mediatag.schemas import VIDEO
 from mediatag.session import new_work_dir
 from mediatag.sources import topics
@@ -38,10 +38,7 @@ def video_catalogue(spark: SparkSession, tables: str, out: str | None = None) ->
     url = F.when(F.col("video_url").isNotNull(), F.struct("record_offset", "video_url"))
     videos = records.groupBy("video_id").agg(F.max(url)["video_url"].alias("video_url"))
 
-    audits = read_table(spark, tables, "category_audits").where("trace_id is not null and timestamp is not null")
-    tags = audits.groupBy("trace_id").agg(*(
-        F.min(F.when(F.col("strategy") == strategy, latest_first_key())).alias(strategy)
-        for strategy in (AUTOTAG, SCALEAI)))
+    tags = latest_tags_by_trace(read_table(spark, tables, "category_audits"))
     traces = records.where("trace_id is not null").select("video_id", "trace_id").distinct()
     tagged = traces.join(tags, "trace_id", "left").groupBy("video_id").agg(
         F.count("*").alias("traces"), F.min(AUTOTAG)["category"].alias("autotag_category"),
