@@ -143,13 +143,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+    """Keep one row of each near-duplicate group: that with the smallest ``doc_id``.
 
-    Columns are those of ``docs``. Rows that repeat the kept ``doc_id`` stay
-    beside it; rows with a NULL ``doc_id`` go if any other document is in their
-    group, and all stay otherwise.
+    Columns are those of ``docs``. A NULL ``doc_id`` comes last; of rows with
+    equal ids in a group any one stays, so repeated rows leave one as well.
     """
-    groups = near_duplicates(docs, shingle, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    # Stored, since a row must keep its number when it is read again.
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")).checkpoint()
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "row.text"), shingle, max_distance)
+    ids = rows.select("row_id", F.col("row.doc_id").alias("id"))
+    kept = (groups.join(ids, groups["doc_id"] == ids["row_id"]).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_id")).alias("first"))
+            .select("first.row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("row.*")

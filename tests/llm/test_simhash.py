@@ -64,13 +64,22 @@ def test_links_of_close_fingerprints_are_complete(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = odd_documents()
+    rows = [*odd_documents(), (5, "another text under an id that stays elsewhere"),
+            (400, "another text under an id that stays elsewhere"), (400, None),
+            (None, "nobody named this text"), (None, "nobody named this text")]
+    prints = [plain_fingerprint(t) for _, t in rows]
+    root = groups([(i, j) for i in range(len(rows)) for j in range(i)
+                   if (prints[i] ^ prints[j]).bit_count() <= 2], range(len(rows)))
+    smallest = {}
+    for i, (doc_id, _) in enumerate(rows):
+        smallest.setdefault(root[i], []).append((doc_id is None, doc_id or 0))
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect()]
-    smallest = {r.component_id for r in simhash.near_duplicates(docs).collect()}
-    assert set(ids) == smallest and ids.count(5) == 3
+    found = kept.collect()
+    place = {print_: root[i] for i, print_ in enumerate(prints)}
+    assert sorted((place[plain_fingerprint(r.text)], r.doc_id is None, r.doc_id or 0) for r in found) == sorted(
+        (group, *min(ids)) for group, ids in smallest.items())
 
 
 def test_empty_table(spark):
