@@ -6,7 +6,7 @@ import re
 
 from tests.llm.rows import documents, odd_documents
 
-from mediatag.llm.known_licenses import BSD_CLAUSES, BSD_DISCLAIMER, MIT, known_texts
+from mediatag.llm.known_licenses import BSD_CLAUSES, BSD_DISCLAIMER, MIT, full_texts, known_texts
 from mediatag.llm.licenses import find_licenses
 
 
@@ -26,6 +26,24 @@ def test_licences_are_found_whatever_their_form(spark):
     assert {i: f for i, f in found.items() if f != (None, [])} == expected
 
 
+def test_headings_holders_and_appendices_do_not_matter(spark):
+    texts = full_texts()
+    bsd, apache, gpl = texts["BSD-3-Clause"], texts["Apache-2.0"], texts["GPL-2.0"]
+    # Holders are made up.
+    rows = [("MIT", MIT), ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Nobody\n\n{MIT}"),
+            ("MIT", f"Copyright The Nobody Authors\n(c) Nobody Inc.\nCopyright Nobody\n{MIT}"),
+            ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright 2020, Nobody\nAll rights reserved.\n\n{bsd}"),
+            ("Apache-2.0", apache.partition("APPENDIX")[0]),
+            ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Nobody")),
+            ("GPL-2.0", re.sub(r"51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+                               "59 Temple Place, Suite 330, Boston, MA  02111-1307", gpl)),
+            (None, gpl.replace("You may", "You must", 1))]
+    known = spark.createDataFrame(known_texts(), "license string, text string")
+    docs = documents(spark, [(i, text) for i, (_, text) in enumerate(rows)])
+    found = {r.doc_id: r.text_license for r in find_licenses(docs, known).collect()}
+    assert [found[i] for i in range(len(rows))] == [licence for licence, _ in rows]
+
+
 def test_empty_tables(spark):
     known = spark.createDataFrame([], "license string, text string")
     assert find_licenses(documents(spark, []), known).count() == 0
