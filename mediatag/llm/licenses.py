@@ -13,7 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©|all rights reserved).*$"
+# What follows "copyright" and "(c)" in the wording of licences. A line that starts so
+# belongs to the text; any other names the holder.
+WORDING = (r"holders?|owners?|ownership|notices?|laws?|lines?|disclaimers?|interests?|treaty|permission|"
+           r"licenses?|statements?|patent|doctrines|resulting|including|and|or|on|are|if|also|like|more|"
+           r"then|those|the\s+(software|library|program)|(c\W+)?(year\W+(your\W+)?name|19(xx|yy)\W+name|__+)")
+COPYRIGHT_LINE = (rf"(?im)^\W*(copyright\b(?!\W+({WORDING})\b)|"
+                  rf"\(c\)(?!\W+({WORDING}|you|under|representations|the\s+licenses)\b)|©|"
+                  r"all rights reserved(?!\W+contributor)).*$")
 # Spellings that mean the same in a licence, as they stand after lower-casing.
 SPELLINGS = {
     "licence": "license",
@@ -25,6 +32,7 @@ SPELLINGS = {
     "copyright owner": "copyright holder",
     "v2": "version 2",
     "v3": "version 3",
+    "http": "https",
 }
 
 
@@ -33,6 +41,7 @@ def canonical(text: Column) -> Column:
     lines = F.when(F.lower(text).rlike(r"copyright|\(c\)|©|all rights"),
                    F.regexp_replace(text, COPYRIGHT_LINE, "")).otherwise(text)
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))
     return F.btrim(reduce(lambda so_far, pair: F.replace(
         so_far, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), SPELLINGS.items(), words))
 
@@ -54,7 +63,8 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     parts = docs.where(text.isNotNull()).select("doc_id", F.posexplode(
         F.concat(F.array(text), F.split(text, "\n"))).alias("part", "text"))
-    found = parts.select("doc_id", "part", digest(F.col("text")).alias("digest")).join(digests, "digest")
+    found = parts.select("doc_id", "part", digest(F.col("text")).alias("digest")).join(
+        F.broadcast(digests), "digest")
     empty = F.array().cast("array<string>")
     rows = docs.select("doc_id", F.lit(None).cast("string").alias("whole"),
                        F.lit(None).cast("string").alias("line"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from tests.llm.rows import documents, odd_documents
 
@@ -26,6 +27,27 @@ def test_licences_are_found_whatever_their_form(spark):
     assert {i: f for i, f in found.items() if f != (None, [])} == expected
 
 
+def wrapped(text, width):
+    """A text with other line ends; a line that names the copyright holder stays as it is."""
+    holder = r"\s*Copyright (?:\(C\) [\d<]|\[).*"
+    parts = re.split(rf"(?m)\n\s*\n|^({holder})$", text)
+    return "\n\n".join(part if re.fullmatch(holder, part) else textwrap.fill(
+        " ".join(part.split()), width, break_long_words=False, break_on_hyphens=False)
+        for part in parts if part)
+
+
+def test_whole_texts_are_found_at_any_width(spark):
+    rows, expected = [], []
+    for licence, text in full_texts().items():
+        for width in (50, 65, 72, 79, 80, 100, 10_000):
+            rows.append((len(rows), wrapped(text, width)))
+            expected.append((licence, width))
+    known = spark.createDataFrame(known_texts(), "license string, text string")
+    found = {r.doc_id: r.text_license for r in find_licenses(documents(spark, rows), known).collect()}
+    missed = [pair for i, pair in enumerate(expected) if found[i] != pair[0]]
+    assert not missed
+
+
 def test_headings_holders_and_appendices_do_not_matter(spark):
     texts = full_texts()
     bsd, apache, gpl = texts["BSD-3-Clause"], texts["Apache-2.0"], texts["GPL-2.0"]
