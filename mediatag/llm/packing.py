@@ -4,8 +4,8 @@ Documents are cut only where they are longer than a sequence. What is left is
 placed by the sum-of-squares rule: among the open sequences, and a new one,
 the document goes where the squared counts of open sequences per remaining gap
 have the smallest sum afterwards, which keeps gaps of all sizes at hand for
-documents to come. Documents are packed in groups of bounded size, picked by a
-hash of their id, so no task holds more than one group.
+documents to come. Documents are packed in groups of bounded size, dealt row by
+row, so no task holds more than one group, however often a document repeats.
 """
 
 from __future__ import annotations
@@ -129,8 +129,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
     rows that repeat a document are packed once each.
     """
     groups = max(1, round(docs.count() / docs_per_group))
+    # Stored, since a row must stay in its group when it is read again.
     tokens = tokenised(docs, tokenizer_path, capacity).withColumn(
-        "group", F.pmod(F.xxhash64("doc_id", "checksums"), F.lit(groups)))
+        "group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))).checkpoint()
     fields = ("doc_id long, first_length long, checksums array<long>, group long, "
               "place long, offset long, full_from long")
     placed = tokens.groupBy("group").applyInArrow(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tests.llm.rows import documents, odd_documents, prose
@@ -47,6 +47,13 @@ def test_sequences_are_nearly_full(spark):
     assert placed.select("sequence_id").distinct().count() <= 1.02 * tokens / 1024 + 1
 
 
+def test_repeated_rows_spread_over_all_groups(spark):
+    rows = [(1, "the same text")] * 300 + [(None, "a text without an id")] * 300
+    placed = packing.pack_documents(documents(spark, rows), TOKENIZER, 1024, 60).collect()
+    sizes = Counter(row.sequence_id >> 32 for row in placed)
+    assert len(placed) == 600 and len(sizes) == 10 and max(sizes.values()) < 120
+
+
 def test_place_has_the_smallest_sum_of_squares():
     lengths, capacity, gaps = np.random.default_rng(3).integers(1, 21, 400), 20, {}
     places, offsets = packing.sum_of_squares(lengths, capacity)
