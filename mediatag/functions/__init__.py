@@ -10,7 +10,7 @@ from mediatag.functions.keys import (
     trace_id_of,
     utc_date,
 )
-from mediatag.functions.requests import parse_body, rejection_reason, video_id_of
+from mediatag.functions.requests import needs_scan, parse_body, rejection_reason, request_of, scan_body
 
 __all__ = [
     "FRAMES_BUCKET",
@@ -19,7 +19,9 @@ __all__ = [
     "micro_seconds_between",
     "trace_id_of",
     "utc_date",
+    "needs_scan",
     "parse_body",
     "rejection_reason",
-    "video_id_of",
+    "request_of",
+    "scan_body",
 ]

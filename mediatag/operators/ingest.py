@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mediatag.functions import decimal_key, parse_body, rejection_reason, trace_id_of, video_id_of
+from mediatag.functions import (
+    decimal_key,
+    needs_scan,
+    parse_body,
+    rejection_reason,
+    request_of,
+    scan_body,
+    trace_id_of,
+)
 from mediatag.functions.keys import REQUEST_TRACE_SOURCE
 
 MESSAGE_COLUMNS = ["message_id", "sent_at", "received_at", "receive_count", "body"]
@@ -20,16 +28,19 @@ MESSAGE_COLUMNS = ["message_id", "sent_at", "received_at", "receive_count", "bod
 def annotate_requests(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``video_id``, ``video_url`` and ``reason`` to every message.
 
-    The body is parsed inside a one-element ``explode``: the generator keeps
-    the optimizer from copying the JSON parse into each filter that later
-    selects accepted or rejected rows, so every body is parsed exactly once.
+    Each reading of the body stands in a one-element ``explode``: the generator
+    keeps the optimizer from copying it into each filter that later selects
+    accepted or rejected rows, so no body is read again. Only bodies that the
+    first reading may have got wrong reach the second.
     """
-    # Without this setting an object that repeats a key is no valid VARIANT.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = messages.select("*", F.explode(F.array(parse_body(body))).alias("_request"))
-    return parsed.select(
+    parsed = messages.select("*", F.explode(F.array(parse_body(body))).alias("_parsed"))
+    doubtful = parsed.withColumn("_doubtful", F.when(needs_scan(F.col("_parsed")), F.col(f"`{body}`")))
+    scanned = doubtful.select("*", F.explode(F.array(scan_body("_doubtful"))).alias("_scanned"))
+    read = scanned.select(*[F.col(f"`{c}`") for c in messages.columns],
+                          request_of(F.col("_parsed"), F.col("_scanned")).alias("_request"))
+    return read.select(
         *[F.col(f"`{c}`") for c in messages.columns],
-        video_id_of(F.col("_request")).alias("video_id"),
+        F.col("_request.video_id").alias("video_id"),
         F.col("_request.video_url").alias("video_url"),
         rejection_reason(F.col("_request")).alias("reason"),
     )

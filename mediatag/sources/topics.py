@@ -45,8 +45,11 @@ TOPIC_RECORDS = {
 # them from its first start, so it can restart whichever writes next. A topic
 # not listed here has backfills only.
 BACKFILL = "backfill"
+INTAKE = "intake"
+# The intake stores the messages it rejects beside its records, under ``accepted=false``.
+ACCEPTED = "accepted"
 PRODUCERS = {
-    IMAGE_EXTRACTION: ("intake", "extraction", BACKFILL),
+    IMAGE_EXTRACTION: (INTAKE, "extraction", BACKFILL),
     AUTOTAG_TOPIC: ("extraction", BACKFILL),
     SCALE_AI_TOPIC: ("extraction", BACKFILL),
     EXTRACTION_AUDIT_TOPIC: ("extraction", BACKFILL),
@@ -117,17 +120,24 @@ def publish_unkeyed(records: DataFrame, record: Record, root: str, topic: str,
     return append(unkeyed(records, record), root, topic, producer, checkpoint, trigger)
 
 
+def read_producer(spark: SparkSession, root: str, topic: str, producer: str,
+                  schema: T.StructType | None = None, streaming: bool = False) -> DataFrame:
+    """The records that one producer has put on a topic."""
+    schema = schema or topic_schema(TOPIC_RECORDS[topic])
+    path = topic_path(root, topic, producer)
+    ensure_dir(spark, path)
+    reader = (spark.readStream if streaming else spark.read).format(TOPIC_FORMAT)
+    if producer != INTAKE:
+        return reader.schema(schema).load(path)
+    stored = T.StructType([*schema.fields, T.StructField(ACCEPTED, T.BooleanType())])
+    return reader.schema(stored).load(path).where(ACCEPTED).drop(ACCEPTED)
+
+
 def read_topic(spark: SparkSession, root: str, topic: str, streaming: bool = False,
                schema: T.StructType | None = None) -> DataFrame:
     """Every record of a topic, as a batch backfill or as a stream.
 
     A stream reads all producers of the topic, those that write later included.
     """
-    schema = schema or topic_schema(TOPIC_RECORDS[topic])
-    reader = (spark.readStream if streaming else spark.read).schema(schema).format(TOPIC_FORMAT)
-    parts = []
-    for producer in producers_of(topic):
-        path = topic_path(root, topic, producer)
-        ensure_dir(spark, path)
-        parts.append(reader.load(path))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [read_producer(spark, root, topic, producer, schema, streaming)
+                                          for producer in producers_of(topic)])

@@ -2,15 +2,15 @@
 
 Checkpointed queries, each with one writer:
 
-1. ``request_intake``: accepted messages to the extraction topic.
-2. ``quarantine``: rejected messages, with their reason, to the quarantine table.
-3. ``extraction``: extraction-topic videos through the extractor, forwarded
+1. ``request_intake``: accepted messages to the extraction topic, rejected ones
+   with their reason to the quarantine.
+2. ``extraction``: extraction-topic videos through the extractor, forwarded
    rows written once. With a user's extractor, ``requeue`` puts failed videos
    back on the extraction topic.
-4. ``routing``: forwarded rows copied to the topic of each predictor, which
+3. ``routing``: forwarded rows copied to the topic of each predictor, which
    outside consumers may read too (one query a topic).
-5. ``extraction_audit_store``: one extraction audit per forwarded row.
-6. ``category_audit_store``: each predictor over its topic's rows, merged into
+4. ``extraction_audit_store``: one extraction audit per forwarded row.
+5. ``category_audit_store``: each predictor over its topic's rows, merged into
    the category audit table.
 
 With ``availableNow`` each layer is drained before the next starts, so a run
@@ -72,7 +72,7 @@ def run_pipeline(spark: SparkSession, messages: DataFrame, layout: Layout,
             finish(*qs)
 
     ensure_dir(spark, layout.forwarded)
-    layer(*start_request_intake(messages, layout, trigger))
+    layer(start_request_intake(messages, layout, trigger))
 
     fwd_schema = topics.topic_schema(VIDEO).add("failed", "boolean").add("requeued", "boolean")
     forwarded = spark.readStream.schema(fwd_schema).parquet(layout.forwarded).select(*FORWARDED_COLUMNS)

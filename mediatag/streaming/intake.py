@@ -1,46 +1,67 @@
 """Request intake as a stream: queue messages to video records.
 
-Two queries read the same message source. One appends the accepted requests,
-as keyed video records, to the extraction topic; the other appends every
-rejected message with its reason to the quarantine table. Each keeps its own
-checkpoint, so together they neither lose a message nor count one twice.
+One query reads the messages, parses each body once and writes every message to
+one table: accepted requests as keyed video records, which readers of the
+extraction topic receive, and rejected messages with their reason, which make up
+the quarantine. The two lie in partitions of their own, so neither reader scans
+the other's files, and one checkpoint covers both: no message is lost or counted
+on both sides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mediatag.operators.ingest import (
-    MESSAGE_COLUMNS,
-    accepted_requests,
-    annotate_requests,
-    assign_trace_id,
-    rejected_requests,
-    requests_to_videos,
-)
+from mediatag.functions import decimal_key, trace_id_of
+from mediatag.operators.ingest import MESSAGE_COLUMNS, annotate_requests
+from mediatag.schemas import QUEUE_MESSAGES, VIDEO
+from mediatag.session import ensure_dir
 from mediatag.sources import topics
-from mediatag.streaming.runner import AVAILABLE_NOW, Layout
+from mediatag.streaming.runner import Layout, write_stage
 
-INTAKE_PRODUCER = "intake"
 INTAKE_EXTRA = ("message_id", "received_at")
+# Message columns that only the quarantine keeps.
+REJECTED_ONLY = [c for c in (*MESSAGE_COLUMNS, "reason") if c not in INTAKE_EXTRA]
 
 
-def start_request_intake(messages: DataFrame, layout: Layout,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the intake queries over a stream of messages."""
-    trigger = trigger or AVAILABLE_NOW
-    annotated = annotate_requests(messages)
-    videos = requests_to_videos(assign_trace_id(accepted_requests(annotated)))
-    accepted = topics.append(
-        topics.keyed(videos, INTAKE_EXTRA), layout.topics, topics.IMAGE_EXTRACTION,
-        INTAKE_PRODUCER, layout.checkpoint("request_intake"), trigger, "request_intake")
-    rejected = (rejected_requests(annotated).select(*MESSAGE_COLUMNS, "reason")
-                .writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", layout.checkpoint("quarantine"))
-                .queryName("quarantine").trigger(**trigger).start(layout.quarantine))
-    return [accepted, rejected]
+def sorted_requests(messages: DataFrame) -> DataFrame:
+    """Every message with ``accepted``, as a video record or with its reason.
+
+    Columns of the other kind are NULL.
+    """
+    read = annotate_requests(messages).withColumn("accepted", F.col("reason").isNull())
+    video = {"msg_key": decimal_key("video_id"), "video_id": F.col("video_id"), "video_url": F.col("video_url"),
+             "trace_id": trace_id_of("message_id"), "frames_s3_key": F.lit(None).cast("string"),
+             "retry_counter": F.lit(0)}
+    return read.select(
+        *[F.when(F.col("accepted"), value).alias(name) for name, value in video.items()], *INTAKE_EXTRA,
+        *[F.when(~F.col("accepted"), F.col(name)).alias(name) for name in REJECTED_ONLY], "accepted")
+
+
+def start_request_intake(messages: DataFrame, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+    """Start the intake query over a stream of messages."""
+    return write_stage(sorted_requests(messages), topics.topic_path(
+        layout.topics, topics.IMAGE_EXTRACTION, topics.INTAKE), layout.checkpoint("request_intake"), trigger,
+        "request_intake", partition_by=(topics.ACCEPTED,))
+
+
+def accepted_videos(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The video records that the intake has put on the extraction topic."""
+    extra = T.StructType([QUEUE_MESSAGES[name] for name in INTAKE_EXTRA])
+    return topics.read_producer(spark, layout.topics, topics.IMAGE_EXTRACTION, topics.INTAKE,
+                                topics.topic_schema(VIDEO, extra))
+
+
+def quarantined_messages(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The messages that the intake has rejected, each with its reason."""
+    path = topics.topic_path(layout.topics, topics.IMAGE_EXTRACTION, topics.INTAKE)
+    ensure_dir(spark, path)
+    schema = T.StructType([*QUEUE_MESSAGES.fields, T.StructField("reason", T.StringType()),
+                           T.StructField(topics.ACCEPTED, T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).where(~F.col(topics.ACCEPTED)).drop(topics.ACCEPTED)
 
 
 # How long a message id is remembered: redeliveries arrive within days.

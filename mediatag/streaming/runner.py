@@ -34,10 +34,6 @@ class Layout:
     def topics(self) -> str:
         return f"{self.root}/topics"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/tables/quarantine"
-
     @property
     def forwarded(self) -> str:
         return f"{self.root}/tables/forwarded"

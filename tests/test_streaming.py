@@ -14,13 +14,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from mediatag.operators.ingest import intake_videos
+from mediatag.operators.ingest import intake_videos, reject_requests
 from mediatag.schemas import QUEUE_MESSAGES
 from mediatag.sources.audit_store import read_audits, store_audits
 from mediatag.sources.landing import ingest_requests, land_messages
-from mediatag.sources.tables import read_table
+from mediatag.sources.tables import read_table, stream_table
 from mediatag.streaming.extraction import forwarded_attempts, tee
 from mediatag.streaming.flow import run_pipeline, stored_audit_trail
+from mediatag.streaming.intake import accepted_videos, quarantined_messages, start_request_intake
 from mediatag.streaming.runner import Layout, finish, read_written, write_stage
 from mediatag.schemas import EXTRACTION_AUDIT
 
@@ -83,18 +84,29 @@ def test_pipeline_restart_adds_nothing_and_bad_batch_gives_no_audit(spark):
     run_pipeline(spark, ingest_requests(spark, landing), layout)
     run_pipeline(spark, ingest_requests(spark, landing), layout)
     assert stored_audit_trail(spark, layout).count() == 6
-    assert spark.read.parquet(layout.quarantine).count() == 2
+    rejected = quarantined_messages(spark, layout)
+    assert sorted(map(tuple, rejected.collect())) == [("bad1", T0, T0, 1, "{", "malformed"),
+                                                      ("bad2", T0, T0, 1, None, "malformed")]
 
 
 def test_stream_equals_batch(spark, tables_odd):
     layout = Layout(run_dir())
-    from mediatag.sources.tables import stream_table
-    from mediatag.streaming.intake import start_request_intake
-    finish(*start_request_intake(stream_table(spark, tables_odd, "queue_messages"), layout))
+    finish(start_request_intake(stream_table(spark, tables_odd, "queue_messages"), layout))
     cols = ["msg_key", "video_id", "video_url", "trace_id", "retry_counter", "message_id", "received_at"]
-    streamed = spark.read.parquet(f"{layout.topics}/image-extraction/producer=intake").select(*cols)
-    batch = intake_videos(read_table(spark, tables_odd, "queue_messages")).select(*cols)
+    streamed = accepted_videos(spark, layout).select(*cols)
+    messages = read_table(spark, tables_odd, "queue_messages")
+    batch = intake_videos(messages).select(*cols)
     assert collections.Counter(map(tuple, streamed.collect())) == collections.Counter(map(tuple, batch.collect()))
+    rejected = quarantined_messages(spark, layout)
+    assert collections.Counter(map(tuple, rejected.collect())) == collections.Counter(
+        map(tuple, reject_requests(messages).collect()))
+
+
+def test_flow_parses_each_body_once(spark, tables_tiny):
+    layout = Layout(run_dir())
+    started = run_pipeline(spark, stream_table(spark, tables_tiny, "queue_messages"), layout)
+    plans = [q._jsq.explainInternal(False) for q in started]
+    assert sum(plan.count("from_json(StructField(video_id,LongType,true)") for plan in plans) == 1
 
 
 def test_audit_store_restart_is_exactly_once(spark, tables_tiny):
