@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatag.llm import (
+    lexical_search,
     licenses,
     line_dedup,
+    manifest,
     neighbours,
     packing,
+    personal_data,
     piece_codec,
     quality,
     sharding,
@@ -88,3 +91,28 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     text = piece_codec.decode(F.col("ids"), model)
     return coded.select("doc_id", F.size("ids").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
                         F.crc32(text.cast("binary")).alias("text_crc32"))
+
+
+def best_documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share the rarest words with each benchmark item."""
+    return lexical_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def personal_data_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of what the plain patterns find."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    return found.withColumn("pattern_spans", F.sha2(F.col("pattern_spans").cast("binary"), 256)).withColumnRenamed(
+        "pattern_spans", "base_sha256")
+
+
+DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def documents_against_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in the manifest, checked after one in seven has got a wrong length."""
+    docs = read_table(spark, tables, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = manifest.record_digest(DOCUMENT_COLUMNS)
+    signed = docs.withColumn("leaf", leaf).withColumn("n_chars", F.col("n_chars") + 1)
+    return manifest.build_manifest(signed.select(
+        "doc_id", F.col("lang").alias("part"), "leaf", F.when(altered, leaf).otherwise(F.col("leaf")).alias("claimed")))
