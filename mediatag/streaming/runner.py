@@ -15,6 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Spark drops rows older than a stream's watermark. Where no row is too old to
+# matter, the watermark trails the stream's clock by a fixed, long time instead.
+TRAIL_DAYS = 14_600
+TRAIL = f"{TRAIL_DAYS} days"
+TRAIL_MS = TRAIL_DAYS * 86_400_000
+
 
 def continuous(seconds: int = 10) -> dict:
     """A trigger that starts a micro-batch every ``seconds``."""
