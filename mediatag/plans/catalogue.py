@@ -28,6 +28,14 @@ def _extracted_videos(spark: SparkSession, tables: str) -> DataFrame:
     return attempts.where("video_id is not null and not failed").select("video_id").distinct()
 
 
+def _tagged_videos(records: DataFrame, audits: DataFrame) -> DataFrame:
+    """``video_id, traces`` and each predictor's current category, for every video."""
+    traces = records.where("video_id is not null").select("video_id", "trace_id").distinct()
+    return traces.join(latest_tags_by_trace(audits), "trace_id", "left").groupBy("video_id").agg(
+        F.count("trace_id").alias("traces"), F.min(AUTOTAG)["category"].alias("autotag_category"),
+        F.min(SCALEAI)["category"].alias("scaleai_category"))
+
+
 def video_catalogue(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """One row per video: its URL, traces, frames location and current categories.
 
@@ -37,16 +45,11 @@ def video_catalogue(spark: SparkSession, tables: str, out: str | None = None) ->
     records = read_table(spark, tables, "video_records").where("video_id is not null")
     url = F.when(F.col("video_url").isNotNull(), F.struct("record_offset", "video_url"))
     videos = records.groupBy("video_id").agg(F.max(url)["video_url"].alias("video_url"))
-
-    tags = latest_tags_by_trace(read_table(spark, tables, "category_audits"))
-    traces = records.where("trace_id is not null").select("video_id", "trace_id").distinct()
-    tagged = traces.join(tags, "trace_id", "left").groupBy("video_id").agg(
-        F.count("*").alias("traces"), F.min(AUTOTAG)["category"].alias("autotag_category"),
-        F.min(SCALEAI)["category"].alias("scaleai_category"))
+    tagged = _tagged_videos(records, read_table(spark, tables, "category_audits"))
 
     extracted = _extracted_videos(spark, tables).withColumn("frames_s3_key", frames_key("video_id"))
-    catalogue = videos.join(tagged, "video_id", "left").join(extracted, "video_id", "left").select(
-        "video_id", "video_url", F.coalesce("traces", F.lit(0)).cast("long").alias("traces"),
+    catalogue = videos.join(tagged, "video_id").join(extracted, "video_id", "left").select(
+        "video_id", "video_url", "traces",
         "frames_s3_key", "autotag_category", "scaleai_category")
     path = out or f"{new_work_dir(spark, 'video-catalogue')}/catalogue"
     catalogue.write.parquet(path)
@@ -131,6 +134,52 @@ def predictor_scorecard(spark: SparkSession, tables: str) -> DataFrame:
                        F.try_divide("correct", "actual").alias("recall"))
 
 
+def settled_categories(videos: DataFrame, known: DataFrame) -> DataFrame:
+    """The most likely category of every video that has predictions but no editors' one.
+
+    ``videos`` holds ``video_id, autotag_category, scaleai_category``, ``known`` the
+    ``video_id, category`` that editors gave, both in compared form. A predictor's
+    word counts as far as it was right, or wrong in the same way, on known videos.
+    Only the editors' vocabulary is gathered into one row, a few numbers a category.
+    """
+    guesses = {s: f"{s}_category" for s in (AUTOTAG, SCALEAI)}
+    videos = videos.join(known.select("video_id", "category"), "video_id", "left")
+    judged = videos.where("category is not null")
+    counts = judged.groupBy("category").agg(
+        F.count("*").alias("videos"), *[F.count(guess).alias(s) for s, guess in guesses.items()])
+    kinds = videos.agg(*[F.count_distinct(guess).alias(s) for s, guess in guesses.items()])
+    model = counts.agg(F.collect_list(F.struct("*")).alias("known")).scalar()
+
+    open_videos = videos.where("category is null and coalesce(autotag_category, scaleai_category) is not null")
+    # Many videos share a pair of predictions, so each pair is weighed once.
+    pairs = open_videos.select(*guesses.values()).distinct().withColumn("known", model)
+    weigh = [F.lit(1.0)]
+    for s, guess in guesses.items():
+        seen = judged.where(F.col(guess).isNotNull()).groupBy(guess, "category").count().groupBy(guess).agg(
+            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias(f"{s}_seen"))
+        pairs = pairs.join(seen, guess, "left").withColumn(f"{s}_kinds", kinds.select(s).scalar())
+    weight = F.expr(f"""transform(known, k -> named_struct('category', k.category, 'weight', k.videos * {" * ".join(
+        f"if({guess} is null, 1D, (coalesce({s}_seen[k.category], 0) + 1) / (k.{s} + {s}_kinds))"
+        for s, guess in guesses.items())}))""")
+    best = F.expr("""array_min(transform(filter(weights,
+        w -> w.weight >= array_max(weights.weight) * (1 - 1e-9)), w -> struct(w.category, w.weight)))""")
+    chosen = pairs.withColumn("weights", weight).withColumn("best", best).select(
+        *guesses.values(), F.col("best.category").alias("category"),
+        (F.col("best.weight") / F.expr("aggregate(weights.weight, 0D, (a, w) -> a + w)")).alias("probability"))
+    same = [open_videos[guess].eqNullSafe(chosen[guess]) for guess in guesses.values()]
+    return open_videos.join(chosen, same[0] & same[1]).where(chosen["category"].isNotNull()).select(
+        "video_id", chosen["category"], "probability")
+
+
+def settle_categories(spark: SparkSession, tables: str) -> DataFrame:
+    """One category for each video where only predictors have spoken."""
+    tagged = _tagged_videos(read_table(spark, tables, "video_records"), read_table(spark, tables, "category_audits"))
+    known = read_table(spark, tables, "video_details").select("video_id", compared_category("category").alias("category"))
+    return settled_categories(tagged.select("video_id", *[
+        compared_category(f"{s}_category").alias(f"{s}_category") for s in (AUTOTAG, SCALEAI)]),
+        known.where("category is not null"))
+
+
 def extraction_backlog(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC hour, traces published, picked up, and still waiting at the hour's end."""
 
@@ -182,6 +231,22 @@ FROM v LEFT JOIN ranked a ON a.video_id = v.video_id AND a.strategy = 'autotag'
        LEFT JOIN ranked s ON s.video_id = v.video_id AND s.strategy = 'scaleai' AND s.rn = 1
 """
 
+SETTLE_CATEGORIES_SQL = f"""
+WITH v AS (SELECT c.video_id, nullif(lower(trim(autotag_category)), '') AS a, nullif(lower(trim(scaleai_category)), '') AS s,
+                  nullif(lower(trim(d.category)), '') AS c
+           FROM ({VIDEO_CATALOGUE_SQL}) c LEFT JOIN video_details d USING (video_id)),
+n AS (SELECT c, count(*) AS n, count(a) AS na, count(s) AS ns FROM v WHERE c IS NOT NULL GROUP BY c),
+w AS (SELECT v.video_id, n.c, n.n
+        * CASE WHEN v.a IS NULL THEN 1.0::DOUBLE ELSE ((SELECT count(*) FROM v x WHERE x.c = n.c AND x.a = v.a) + 1)::DOUBLE
+               / (n.na + (SELECT count(DISTINCT a) FROM v)) END
+        * CASE WHEN v.s IS NULL THEN 1.0::DOUBLE ELSE ((SELECT count(*) FROM v x WHERE x.c = n.c AND x.s = v.s) + 1)::DOUBLE
+               / (n.ns + (SELECT count(DISTINCT s) FROM v)) END AS weight
+      FROM v, n WHERE v.c IS NULL AND (v.a IS NOT NULL OR v.s IS NOT NULL)),
+r AS (SELECT *, max(weight) OVER p AS top, sum(weight) OVER p AS total FROM w WINDOW p AS (PARTITION BY video_id))
+SELECT video_id, c AS category, weight / total AS probability FROM r WHERE weight >= top * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY c) = 1
+"""
+
 REDRIVE_UNEXTRACTED_VIDEOS_SQL = """
 SELECT CAST(video_id AS VARCHAR) AS msg_key, video_id, video_url, trace_id,
        CAST(NULL AS VARCHAR) AS frames_s3_key, 0 AS retry_counter
