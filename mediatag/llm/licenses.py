@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 WORDING = (r"holders?|owners?|ownership|notices?|laws?|lines?|disclaimers?|interests?|treaty|permission|"
            r"licenses?|statements?|patent|doctrines|resulting|including|and|or|on|are|if|also|like|more|"
            r"then|those|the\s+(software|library|program)|(c\W+)?(year\W+(your\W+)?name|19(xx|yy)\W+name|__+)")
-COPYRIGHT_LINE = (rf"(?im)^\W*(copyright\b(?!\W+({WORDING})\b)|"
+COPYRIGHT_LINE = (rf"(?im)^[^\w\n\r\x85\u2028\u2029]*(copyright\b(?!\W+({WORDING})\b)|"
                   rf"\(c\)(?!\W+({WORDING}|you|under|representations|the\s+licenses)\b)|©|"
                   r"all rights reserved(?!\W+contributor)).*$")
 # Spellings that mean the same in a licence, as they stand after lower-casing.
@@ -64,7 +64,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     parts = docs.where(text.isNotNull()).select("doc_id", F.posexplode(
         F.concat(F.array(text), F.split(text, "\n"))).alias("part", "text"))
     found = parts.select("doc_id", "part", digest(F.col("text")).alias("digest")).join(
-        F.broadcast(digests), "digest")
+        digests, "digest")
     empty = F.array().cast("array<string>")
     rows = docs.select("doc_id", F.lit(None).cast("string").alias("whole"),
                        F.lit(None).cast("string").alias("line"))

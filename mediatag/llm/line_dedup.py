@@ -4,7 +4,7 @@ Two lines within one edit (a word put in, left out or replaced) share a
 variant: what is left of them without the word concerned. All variants of a
 line, one for each of its words, are hashed as keys; lines with equal keys are
 matched, the edit distance of each match is verified on the words, and the
-earliest line stays.
+earliest line stays. A line goes only where one that stays is near it.
 
 A line has as many variants as words, so only lines that can have a partner
 emit them: one edit leaves the first or the last part of a line as it was, and
@@ -109,7 +109,7 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 
 
 def _edited(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``k1, k2`` of the lines with an earlier line one edit away."""
+    """``k1, k2`` of the lines one edit away from an earlier line that stays."""
     parts = distinct.select("k1", "first", F.posexplode("parts").alias("at", "part"))
     shared = (parts.groupBy("part").agg(F.min("k1").alias("low"), F.max("k1").alias("high"))
               .where("low <> high").select("part"))
@@ -128,11 +128,30 @@ def _edited(texts: DataFrame, distinct: DataFrame) -> DataFrame:
               .where("low <> high").select("variant"))
     members = variants.join(common, "variant", "left_semi").join(near, "k1").select(
         "variant", "k1", "k2", "place", "words").checkpoint()
-    earliest = members.groupBy("variant").agg(F.min("place").alias("earliest"))
-    earlier = near.select(F.col("place").alias("earliest"), F.col("words").alias("earlier_words"))
-    return (members.join(earliest, "variant").where("earliest < place").join(earlier, "earliest")
-            .where(_within_one_edit(F.col("words"), F.col("earlier_words")))
-            .select("k1", "k2").distinct())
+    return _covered(members)
+
+
+def _covered(members: DataFrame) -> DataFrame:
+    """``k1, k2`` of the lines within one edit of an earlier line that stays.
+
+    A line that goes covers none after it, so each round decides what it can:
+    the first line left under all of its variants stays, and those near it go.
+    """
+    left, gone = members, None
+    while True:
+        first = left.groupBy("variant").agg(F.min("place").alias("first"))
+        headed = left.join(first, "variant")
+        stay = headed.groupBy("place").agg(F.bool_and(F.col("place") == F.col("first")).alias("stays")).where(
+            "stays").select(F.col("place").alias("first"))
+        heads = left.select(F.col("place").alias("first"), F.col("words").alias("first_words")).distinct()
+        near = (headed.where("first < place").join(stay, "first").join(heads, "first")
+                .where(_within_one_edit(F.col("words"), F.col("first_words"))).select("place", "k1", "k2").distinct())
+        near = near.checkpoint()
+        gone = near if gone is None else gone.union(near)
+        decided = near.select("place").union(stay.select("first")).distinct()
+        left = left.join(decided, "place", "left_anti").checkpoint()
+        if left.isEmpty():
+            return gone.select("k1", "k2")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -140,7 +159,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line repeats another if it stands later (by ``doc_id``, then line) and has
     the same text apart from white space around it, or, from ``MIN_EDIT_WORDS``
-    words on, lies within one edit of it. Blank lines never repeat anything.
+    words on, lies within one edit of it and the other stays. Blank lines never repeat anything.
     Only documents that repeat a line have a row. ``text_hash`` is the XXH64 of
     the text; rows equal in id and text count as one document, and a NULL id
     comes first.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
 DOCS_PER_GROUP = 20_000
@@ -50,6 +52,24 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Ids of texts by the tokenizer in a JSON file."""
+
+    def __init__(self, path: str):
+        self.path, self.fast = path, load_encoding(path)
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The library's own tokenizer, slower but at home with any text."""
+        return Tokenizer.from_file(self.path)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        except ValueError:  # white space too long for the fast one's pattern
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
     """Full pieces at the end and what is left over in front."""
     full, rest = divmod(tokens, capacity)
@@ -60,12 +80,11 @@ def tokenised(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """``doc_id, first_length, checksums``: the first piece's tokens and a CRC-32 per piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_path)
+        encoder = Encoder(tokenizer_path)
         for batch in batches:
             firsts, sums = [], []
             for text in batch.column(1):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids.astype("<u4"), np.uint32(END_OF_DOCUMENT))
+                ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
                 lengths = piece_lengths(len(ids), capacity)
                 firsts.append(lengths[0])
                 sums.append([zlib.crc32(piece.tobytes())

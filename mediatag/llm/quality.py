@@ -182,9 +182,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
         F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
     counted = texts.select("doc_id", "quality", counts_of("text").alias("counts")).select(
         "doc_id", "quality", "counts.*")
-    table = (counted.where(~base_failed())
-             .select("doc_id", "quality", *(c.alias(n) for n, c in features().items()))
-             .toPandas().sort_values(["doc_id", *features()], ignore_index=True))
+    # A filter on the counts would be moved below the join and count every document.
+    found = counted.select("doc_id", "quality", base_failed().alias("failed"),
+                           *(c.alias(n) for n, c in features().items())).toPandas()
+    table = found[~found["failed"]].drop(columns="failed").sort_values(["doc_id", *features()], ignore_index=True)
     if table.empty:
         return []
     shuffled = table.sample(frac=1, random_state=0)

@@ -10,11 +10,16 @@ all counts are equal or one apart.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD_BYTES = 16
-ROUNDS = 24
+# Propagation ends when this many rounds in a row have moved nothing.
+IDLE_ROUNDS = 4
+# A link may join a third of all rows: its rows are dealt to this many tasks.
+LINK_PARTS = 32
 ROWS_PER_BUCKET = 50_000
 FRACTION = 1 << 20
 
@@ -34,18 +39,29 @@ def _by_shard(counts: DataFrame, shards: int) -> list[int]:
     return [found.get(shard, 0) for shard in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
+def _of_link(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows joined with what ``links`` says of their link, however many share one."""
+    part = F.pmod(F.xxhash64("row_id"), F.lit(LINK_PARTS)).cast("int")
+    copies = links.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))))
+    return rows.withColumn("part", part).join(copies, ["link", "part"]).drop("part")
+
+
+def propagate(linked: DataFrame, shards: int, capacity: int) -> DataFrame:
     """Shards of linked documents: ``linked`` (``row_id, link``) with a column ``shard``.
 
     No shard takes in more than about ``capacity`` documents. A group that does
-    not fit into one shard fills the next one in the following round.
+    not fit into one shard fills the next one in the following round. Rounds go on
+    until all are placed, no shard has room or nothing moves any more.
     """
     state = linked.select("row_id", "link", F.lit(False).alias("settled"), F.pmod(
         F.xxhash64("row_id"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
-    for number in range(rounds):
+    before, idle = -1, 0
+    for number in count():
         taken = _by_shard(state.where("settled").groupBy("shard").count(), shards)
-        room = [max(0, capacity - count) for count in taken]
-        if not any(room):
+        room = [max(0, capacity - held) for held in taken]
+        idle = idle + 1 if sum(taken) == before else 0
+        before = sum(taken)
+        if not any(room) or idle == IDLE_ROUNDS:
             break
         moving = state.where("not settled")
         votes = moving.groupBy("link", "shard").count()
@@ -66,7 +82,7 @@ def propagate(linked: DataFrame, shards: int, capacity: int, rounds: int = ROUND
         share = F.col("room") / F.greatest(F.col("asked"), F.lit(1))
         whole = F.col("size") * 8 <= F.col("room")
         chance = F.when(whole, _spread("link", F.lit(number))).otherwise(_spread("row_id", F.lit(number)))
-        moved = moving.join(goals, "link").withColumns({
+        moved = _of_link(moving, goals).withColumns({
             "room": _from_list(room, F.col("goal")), "asked": _from_list(asked, F.col("goal"))})
         let_in = (F.col("room") >= F.col("asked")) | (chance < share)
         state = state.where("settled").union(moved.select(
@@ -112,7 +128,7 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id")).checkpoint()
     total = rows.count()
     links = rows.where("link is not null").groupBy("link").count().where("count > 1").select("link")
-    linked = propagate(rows.select("row_id", "link").join(links, "link"), shards, total // shards)
+    linked = propagate(_of_link(rows.select("row_id", "link").where("link is not null"), links), shards, total // shards)
     placed = rows.drop("link").join(linked.drop("link"), "row_id", "left").select(
         "*", F.col("shard").isNull().alias("alone")).withColumn("shard", F.coalesce(
             "shard", F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import textwrap
+import time
 
 from tests.llm.rows import documents, odd_documents
 
@@ -66,6 +67,14 @@ def test_headings_holders_and_appendices_do_not_matter(spark):
     assert [found[i] for i in range(len(rows))] == [licence for licence, _ in rows]
 
 
+def test_blank_lines_take_linear_time(spark):
+    known = spark.createDataFrame(known_texts(), "license string, text string")
+    text = "\n" * 400_000 + "Copyright 2020 Nobody\n" + "\u2028" * 200_000 + MIT
+    start = time.monotonic()
+    [found] = find_licenses(documents(spark, [(1, text)]), known).collect()
+    assert found.text_license == "MIT" and time.monotonic() - start < 60
+
+
 def test_empty_tables(spark):
     known = spark.createDataFrame([], "license string, text string")
     assert find_licenses(documents(spark, []), known).count() == 0

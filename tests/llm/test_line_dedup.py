@@ -33,7 +33,8 @@ def without_repeats(rows):
                                    and words_apart(words, other) <= 1):
                 gone.add((doc_id, text, n))
                 break
-        seen.append(line)
+        else:
+            seen.append(line)
     return [(i, t and "\n".join(x for n, x in enumerate(t.split("\n"))
                                 if (-1 if i is None else i, t, n) not in gone)) for i, t in rows]
 
@@ -55,6 +56,8 @@ def edited_lines():
 
 def test_kept_lines_match_a_comparison_of_all_pairs(spark):
     rows = [(i, t) for i, t in odd_documents() if len(t or "") < 50_000] + edited_lines()
+    # A chain: each line is one word away from the line before.
+    rows += [(1200 + n, " ".join(f"{'new' if i < n else 'old'}{i}" for i in range(12))) for n in range(13)]
     rows += [(2000 + n, f"{prose(n, n)}\n{prose(n, n).replace('word', 'w', 1)}") for n in range(9, 34)]
     docs = documents(spark, rows)
     found = line_dedup.drop_repeated_lines(docs)

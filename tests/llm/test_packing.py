@@ -70,5 +70,11 @@ def test_place_has_the_smallest_sum_of_squares():
         assert gaps[place] >= 0 and squares(gaps) == min(choices)
 
 
+def test_long_white_space_has_the_library_s_ids():
+    encoder, library = packing.Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    for text in (" " * 2_000_000, "a" + "\n" * 1_200_000 + "b <|endoftext|> c"):
+        assert encoder.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, []), TOKENIZER).count() == 0

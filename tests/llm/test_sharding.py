@@ -45,5 +45,14 @@ def test_equal_texts_stay_together(spark):
     assert sum(n for _, n in large.most_common(5)) >= 0.95 * 800
 
 
+def test_many_tight_groups_are_all_placed(spark):
+    # Three groups of 30 fit into a shard of 100; the others have to be split.
+    rows = [(i, f"text {i // 30}") for i in range(3000)]
+    shards = defaultdict(Counter)
+    for row in checked(spark, rows, 30):
+        shards[row.text_crc32][row.shard] += 1
+    assert sum(c.most_common(1)[0][1] for c in shards.values()) >= 0.75 * len(rows)
+
+
 def test_empty_table(spark):
     assert sharding.assign_shards(documents(spark, [])).count() == 0
