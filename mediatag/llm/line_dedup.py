@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Shorter lines are compared as they are: one word is too large a part of them.
-MIN_EDIT_WORDS = 10
+# Shorter lines are compared as they are: one word is more than a fifth of them.
+MIN_EDIT_WORDS = 5
 STEP = 4
 
 
@@ -39,7 +39,7 @@ def _lines(texts: DataFrame, *more: str) -> DataFrame:
 
 def _part_length(size: Column) -> Column:
     """Words in the first and in the last part of a line: about half, growing in steps."""
-    return F.floor(size / (2 * STEP)).cast("int") * STEP
+    return F.greatest(F.floor(size / (2 * STEP)).cast("int") * STEP, F.lit(STEP // 2))
 
 
 def _parts(line: Column) -> Column:

@@ -49,8 +49,8 @@ def edited_lines():
                  (1040 + at, " ".join([*base[:at], "more", *base[at:]]))]
     rows += [(1100, " ".join(["new", *base[1:-1], "new"])), (1101, " ".join(base[::-1])),
              (1102, " ".join(base[1:] + ["w0"])), (1103, " ".join(["same"] * 12)),
-             (1104, " ".join(["same"] * 13)), (1105, "nine words are too few to allow an edit"),
-             (1106, "nine words are too few to allow any edit"), (1107, " ".join(base) + "  \t")]
+             (1104, " ".join(["same"] * 13)), (1105, "five words allow an edit"),
+             (1106, "five words allow any edit"), (1108, "four words do not"), (1109, "four words did not"), (1107, " ".join(base) + "  \t")]
     return rows
 
 
@@ -58,7 +58,7 @@ def test_kept_lines_match_a_comparison_of_all_pairs(spark):
     rows = [(i, t) for i, t in odd_documents() if len(t or "") < 50_000] + edited_lines()
     # A chain: each line is one word away from the line before.
     rows += [(1200 + n, " ".join(f"{'new' if i < n else 'old'}{i}" for i in range(12))) for n in range(13)]
-    rows += [(2000 + n, f"{prose(n, n)}\n{prose(n, n).replace('word', 'w', 1)}") for n in range(9, 34)]
+    rows += [(2000 + n, f"{prose(n, n)}\n{prose(n, n).replace('word', 'w', 1)}") for n in range(3, 34)]
     docs = documents(spark, rows)
     found = line_dedup.drop_repeated_lines(docs)
     assert found.columns == docs.columns
