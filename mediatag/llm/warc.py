@@ -13,14 +13,18 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.1"
 RECORD_END = "\r\n\r\n"
 PAGES_PER_ARCHIVE = 2000
+# A task holds one unpacked archive, at most this long but for its last record.
+BYTES_PER_ARCHIVE = 64 << 20
+RUNS_WITHOUT_ID = 256
 # Bytes that a node of the lowest level covers, and children of a node above.
 LEAF_RANGE = 1 << 17
 FANOUT = 16
@@ -42,15 +46,27 @@ def _record(archived_at: str) -> Column:
         F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string")), F.lit(""), body)
 
 
-def write_archives(pages: DataFrame, path: str, archived_at: str,
-                   pages_per_archive: int = PAGES_PER_ARCHIVE) -> None:
-    """Write ``pages`` (``page_id, url, html``) as one gzip file for each run of page ids.
+def as_records(pages: DataFrame, archived_at: str, pages_per_archive: int = PAGES_PER_ARCHIVE,
+               bytes_per_archive: int = BYTES_PER_ARCHIVE) -> DataFrame:
+    """``archive, page_id, record`` for ``pages`` (``page_id, url, html``).
 
-    Every row becomes a record, repeated ones too; NULL pages are empty.
+    An archive holds a run of page ids and is cut where it would grow beyond
+    ``bytes_per_archive`` (a longer record has one to itself). Every row becomes a
+    record, repeated ones too; NULL pages are empty. Pages without an id are dealt
+    to runs of their own.
     """
-    archive = F.floor(F.col("page_id") / pages_per_archive)
-    (pages.select(archive.alias("archive"), "page_id", _record(archived_at).alias("record"))
-     .repartition("archive").sortWithinPartitions("archive", "page_id", "record")
+    run = F.coalesce(F.floor(F.col("page_id") / pages_per_archive).cast("string"),
+                     F.concat(F.lit("none-"), F.pmod(F.xxhash64("url", "html"), F.lit(RUNS_WITHOUT_ID)).cast("string")))
+    records = pages.select(run.alias("run"), "page_id", _record(archived_at).alias("record"))
+    ordered = Window.partitionBy("run").orderBy("page_id", F.xxhash64("record"))
+    so_far = F.sum(F.octet_length("record").cast("long")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return records.select(F.concat_ws("-", "run", F.floor((so_far - 1) / bytes_per_archive).cast("string")).alias(
+        "archive"), "page_id", "record")
+
+
+def write_records(records: DataFrame, path: str) -> None:
+    """Write ``records`` (``archive, page_id, record``) as one gzip file an archive."""
+    (records.repartition("archive").sortWithinPartitions("archive", "page_id", F.xxhash64("record"))
      .select("archive", "record").write.partitionBy("archive")
      .option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
@@ -133,12 +149,21 @@ def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
         ~F.col("hash").eqNullSafe(F.col("other"))).select("archive", "start")
 
 
+def _unmatched(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``left`` beyond those that ``right`` holds as well, by ``keys``."""
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
+
+    return counted(left).join(counted(right).select(*keys, "copy"), [*keys, "copy"], "left_anti").drop("copy")
+
+
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Locate the records in which two copies of the same archives differ.
 
     Both come from ``read_records``. Returns ``archive, offset, record_id,
-    finding``: ``changed``, or ``missing`` or ``added`` in the replica. A record
-    that has moved is missing at one offset and added at the other. Equal
+    finding``: ``changed`` or ``missing`` in the replica, at the offset in the
+    original, or ``added`` at that in the replica. Records that have only moved,
+    since one before them was lost or has grown, are intact and no finding. Equal
     copies, and two empty ones, give no rows.
     """
     original, replica = original.checkpoint(), replica.checkpoint()
@@ -154,10 +179,13 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         below = [side[level].withColumn("parent", start).join(
             parents, ["archive", "parent"], "left_semi").drop("parent") for side in (left, right)]
         branches = _differing(*below)
-    there = replica.select("archive", "offset", F.col("record_id").alias("other_id"))
-    places = branches.withColumnRenamed("start", "offset")
-    return (places.join(original.select("archive", "offset", "record_id"), ["archive", "offset"], "left")
-            .join(there, ["archive", "offset"], "left")
-            .select("archive", "offset", F.coalesce("record_id", "other_id").alias("record_id"),
-                    F.when(F.col("record_id").isNull(), "added").when(
-                        F.col("other_id").isNull(), "missing").otherwise("changed").alias("finding")))
+    places = branches.withColumnRenamed("start", "offset").checkpoint()
+    ours, theirs = (side.join(places, ["archive", "offset"], "left_semi").select(
+        "archive", "offset", "record_id", "digest") for side in (original, replica))
+    same = ["archive", "record_id", "digest"]
+    lost, new = _unmatched(ours, theirs, same).checkpoint(), _unmatched(theirs, ours, same).checkpoint()
+    # A record that is there under its id, but not as it was, has changed.
+    gone, added = (_unmatched(*sides, same[:2]).checkpoint() for sides in ((lost, new), (new, lost)))
+    changed = _unmatched(lost, gone, same[:2] + ["digest", "offset"])
+    return reduce(DataFrame.union, [rows.select("archive", "offset", "record_id", F.lit(finding).alias("finding"))
+                                    for rows, finding in ((changed, "changed"), (gone, "missing"), (added, "added"))])
