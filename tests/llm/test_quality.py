@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -12,7 +13,7 @@ from mediatag.llm import quality
 def plain_counts(text):
     words = [w for w in "".join(" " if c in "\t\n\v\f\r" else c for c in text or "").split(" ") if w]
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
-    many = {w for w in windows if windows.count(w) > 1} if len(words) < 5000 else set()
+    many = {w for w, times in Counter(windows).items() if times > 1}
     inside = {i + k for i, w in enumerate(windows) if w in many for k in range(3)}
     lines = [x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")]
     return (len(words), len("".join(words)), sum((text or "").count(c) for c in "#*$%&|<>"),
