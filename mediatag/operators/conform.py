@@ -91,11 +91,11 @@ def read_split(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataF
             stored.where(~F.col("is_valid")).drop("is_valid"))
 
 
-def store_split(spark: SparkSession, conformed: DataFrame, name: str) -> DataFrame:
-    """Store conformed rows as the valid and invalid outputs (one pass) under
-    a fresh folder of the shared root, and return both, read back, as one
-    table."""
-    path = f"{new_work_dir(spark, name)}/conformed"
-    write_split(conformed, path)
+def store_split(spark: SparkSession, conformed: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Store conformed rows as the valid and invalid outputs (one pass) in the
+    new folder ``out``, by default one under the shared root, and return both,
+    read back, as one table."""
+    path = out or f"{new_work_dir(spark, name)}/conformed"
+    write_split(conformed, path, "errorifexists")
     valid, invalid = read_split(spark, path, conformed.schema)
     return valid.unionByName(invalid)

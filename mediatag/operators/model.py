@@ -6,9 +6,10 @@ removed, joined to the trace's video record. Features are the tokens of the
 video URL plus a token for the video id, hashed into a fixed-width term
 frequency vector. The model is multinomial naive Bayes, trained in one
 distributed aggregation pass; its size depends only on the number of hashed
-features and of categories, never on the number of videos, and the feature
-width is narrowed so that it stays within ``MODEL_BYTES_LIMIT``. Prediction runs in
-the JVM, inside the scan of the videos.
+features and of categories, never on the number of videos. Categories are free
+text, so those with fewer than one in ``MAX_CATEGORIES`` examples are not learned:
+at most that many are left. Prediction runs in the JVM, inside the scan of the
+videos.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from mediatag.operators.prediction import AUTOTAG, category_audit_values
 # Hashed features of a video. The fitted model holds one number per category
 # and feature.
 NUM_FEATURES = 1 << 14
+MAX_CATEGORIES = 1000
 TOKENS = "_tokens"
 LABEL_TEXT = "label_text"
 
@@ -62,6 +64,13 @@ def training_examples(videos: DataFrame, tags: DataFrame) -> DataFrame:
     return per_trace.join(labels, "trace_id")
 
 
+def common_categories(examples: DataFrame, most: int = MAX_CATEGORIES) -> DataFrame:
+    """The examples whose category has at least one in ``most`` of them all."""
+    counts = examples.groupBy(LABEL_TEXT).agg(F.count("*").alias("n"))
+    total = examples.agg(F.count("*").alias("total")).scalar()
+    return examples.join(counts.where(F.col("n") * most >= total), LABEL_TEXT, "left_semi")
+
+
 def train_category_model(examples: DataFrame, smoothing: float = 1.0,
                          num_features: int = NUM_FEATURES, tokens: Column | None = None) -> PipelineModel:
     """Fit a label index, hashed features and naive Bayes; the returned model
@@ -71,7 +80,8 @@ def train_category_model(examples: DataFrame, smoothing: float = 1.0,
     # The label index and the classifier each pass over the examples; keeping
     # them (memory, then disk) saves recomputing the label join. A lost block
     # is recomputed from its lineage.
-    prepared = examples.withColumn(TOKENS, video_tokens() if tokens is None else tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = common_categories(examples).withColumn(
+        TOKENS, video_tokens() if tokens is None else tokens).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         index = StringIndexer(inputCol=LABEL_TEXT, outputCol="label", handleInvalid="skip").fit(prepared)
         hashing = HashingTF(inputCol=TOKENS, outputCol="features",

@@ -29,18 +29,18 @@ def category_audits(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "category_audits")
 
 
-def conform_extraction_audits(spark: SparkSession, tables: str) -> DataFrame:
+def conform_extraction_audits(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The extraction audit contract applied to every stored audit; valid and
     invalid rows are stored as two outputs, and both are returned."""
     return store_split(spark, conform(extraction_audits(spark, tables), EXTRACTION_AUDIT),
-                       "conform-extraction-audits")
+                       "conform-extraction-audits", out)
 
 
-def conform_category_audits(spark: SparkSession, tables: str) -> DataFrame:
+def conform_category_audits(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The category audit contract applied to every stored audit; valid and
     invalid rows are stored as two outputs, and both are returned."""
     return store_split(spark, conform(category_audits(spark, tables), CATEGORY_AUDIT),
-                       "conform-category-audits")
+                       "conform-category-audits", out)
 
 
 def _latest_first_key() -> Column:

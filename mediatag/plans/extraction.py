@@ -48,12 +48,12 @@ def audit_extraction(spark: SparkSession, tables: str) -> DataFrame:
     return _audit_extraction(video_records(spark, tables))
 
 
-def conform_video_records(spark: SparkSession, tables: str) -> DataFrame:
+def conform_video_records(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The video record contract applied to every topic record; valid and
     invalid records are stored as two outputs in one pass, and both are
     returned."""
     conformed = conform(video_records(spark, tables), VIDEO, keep=("record_offset",))
-    return store_split(spark, conformed, "conform-video-records")
+    return store_split(spark, conformed, "conform-video-records", out)
 
 
 def requeue_failed(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,11 +48,12 @@ def quarantined_messages(spark: SparkSession, tables: str) -> DataFrame:
     return rejected_requests(messages(spark, tables)).select(*MESSAGE_COLUMNS, "reason")
 
 
-def reject_requests(spark: SparkSession, tables: str) -> DataFrame:
+def reject_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the quarantine table (every message that is not a valid request,
-    with its reason) and return it as stored."""
+    with its reason) to the new folder ``out``, by default one under the shared
+    checkpoint folder, and return it as stored."""
     quarantined = quarantined_messages(spark, tables)
-    path = f"{new_work_dir(spark, 'reject-requests')}/quarantine"
+    path = out or f"{new_work_dir(spark, 'reject-requests')}/quarantine"
     quarantined.write.parquet(path)
     return spark.read.schema(quarantined.schema).parquet(path)
 
