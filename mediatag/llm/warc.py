@@ -65,8 +65,12 @@ def as_records(pages: DataFrame, archived_at: str, pages_per_archive: int = PAGE
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write ``records`` (``archive, page_id, record``) as one gzip file an archive."""
-    (records.repartition("archive").sortWithinPartitions("archive", "page_id", F.xxhash64("record"))
+    """Write ``records`` (``archive, page_id, record``) as one gzip file an archive.
+
+    ``as_records`` leaves the records of an archive in one task. They may be filtered
+    or changed since, but must not have been dealt anew.
+    """
+    (records.sortWithinPartitions("archive", "page_id", F.xxhash64("record"))
      .select("archive", "record").write.partitionBy("archive")
      .option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
