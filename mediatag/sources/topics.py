@@ -130,7 +130,8 @@ def read_producer(spark: SparkSession, root: str, topic: str, producer: str,
     if producer != INTAKE:
         return reader.schema(schema).load(path)
     stored = T.StructType([*schema.fields, T.StructField(ACCEPTED, T.BooleanType())])
-    return reader.schema(stored).load(path).where(ACCEPTED).drop(ACCEPTED)
+    # Records published without the mark are accepted ones.
+    return reader.schema(stored).load(path).where(F.coalesce(ACCEPTED, F.lit(True))).drop(ACCEPTED)
 
 
 def read_topic(spark: SparkSession, root: str, topic: str, streaming: bool = False,
