@@ -28,6 +28,8 @@ from mediatag.sources.tables import read_table
 DISTINCT_VIDEOS_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
+# Size of the stored delay sketches: ranks are off by about 0.4% of the rows.
+DELAY_SKETCH_K = 1000
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,6 +154,40 @@ def intake_delay_quantiles(spark: SparkSession, tables: str,
                     F.col("q")[2].alias("p95")))
 
 
+def daily_delay_sketches(messages: DataFrame, k: int = DELAY_SKETCH_K) -> DataFrame:
+    """``sent_date, sketch``: a KLL sketch of how long first deliveries waited, in microseconds."""
+    waited = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    return messages.where("receive_count = 1 and sent_at is not null").groupBy(
+        utc_date("sent_at").alias("sent_date")).agg(F.kll_sketch_agg_bigint(waited, k).alias("sketch"))
+
+
+def delays_over_days(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """``last_date, n, p50, p90, p99`` (seconds) of the ``days`` up to each day in ``sketches``.
+
+    Only sketches are merged, so any range costs the same however many
+    messages it saw.
+    """
+    ranges = sketches.select(F.explode(F.sequence(
+        "sent_date", F.date_add("sent_date", days - 1))).alias("last_date"), "sketch")
+    merged = ranges.join(sketches.select(F.col("sent_date").alias("last_date")), "last_date", "left_semi").groupBy(
+        "last_date").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    return merged.select("last_date", F.kll_sketch_get_n_bigint("sketch").alias("n"), *(
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100)) / 1e6).alias(f"p{rank}")
+        for rank in (50, 90, 99)))
+
+
+def weekly_intake_delays(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """How long messages waited on the queue, over the week up to each day.
+
+    The daily sketches are stored in the new folder ``out`` (by default one under
+    the shared checkpoint folder), where ``delays_over_days`` can answer other
+    ranges without the messages.
+    """
+    path = out or f"{new_work_dir(spark, 'delay-sketches')}/sketches"
+    daily_delay_sketches(messages(spark, tables)).write.parquet(path)
+    return delays_over_days(spark.read.parquet(path))
+
+
 def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined messages per day and reason: rows and distinct messages."""
     return (quarantined_messages(spark, tables)
