@@ -7,6 +7,7 @@ import tempfile
 
 from mediatag.plans import streams
 from mediatag.schemas import CATEGORY_AUDIT, EXTRACTION_ATTEMPTS
+from mediatag.streaming import overdue
 from mediatag.streaming.overdue import overdue_reports, start_overdue_reports
 from mediatag.streaming.runner import Layout, finish
 from mediatag.streaming.waiting import delayed_retries, start_delayed_requeue
@@ -43,6 +44,12 @@ def test_retries_wait_for_the_stream_s_clock(spark):
         8: (1, 2), 10: (1, 11), 2: (2, 20), 3: (3, 40), 6: (1, 19)}
 
 
+def groups_kept(query):
+    """How many groups of state the query holds, each of which costs calls into Python."""
+    finish(query)
+    return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
 def test_retries_match_the_reference_sql(spark, tables_small, tables_odd):
     for tables in (tables_small, tables_odd):
         assert_same(streams.retry_after_wait(spark, tables), streams.RETRY_AFTER_WAIT_SQL, tables)
@@ -75,6 +82,19 @@ def test_overdue_predictions_are_reported_live_and_once(spark):
     assert reported([again, attempt(5, 95)], [audit("t2", 59, "autotag")]) == late | {("t3", "autotag", 3)}
 
 
+def test_traces_share_groups_of_state(spark, monkeypatch):
+    monkeypatch.setattr(overdue, "GROUPS", 4, raising=False)
+    layout = Layout(tempfile.mkdtemp(prefix="mediatag-overdue-test-"))
+    sources = {"attempts": (EXTRACTION_ATTEMPTS, [attempt(i, i) for i in range(100)]), "audits": (CATEGORY_AUDIT.struct, [])}
+    for name, (schema, rows) in sources.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{layout.root}/{name}")
+    streamed = [spark.readStream.schema(schema).parquet(f"{layout.root}/{name}") for name, (schema, _) in sources.items()]
+    assert groups_kept(start_overdue_reports(*streamed, layout)) == 4
+    # The last attempt is at minute 99, so the hours of the first 40 are over.
+    found = [(r.trace_id, r.strategy) for r in overdue_reports(spark, layout).collect()]
+    assert sorted(found) == sorted((f"t{i}", s) for i in range(40) for s in ("autotag", "scaleai"))
+
+
 def test_overdue_predictions_match_the_reference_sql(spark, tables_small, tables_odd):
     for tables in (tables_odd, tables_small):
         assert_same(streams.overdue_predictions(spark, tables), streams.OVERDUE_PREDICTIONS_SQL, tables)
