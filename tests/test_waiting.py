@@ -50,6 +50,15 @@ def groups_kept(query):
     return query.lastProgress["stateOperators"][0]["numRowsTotal"]
 
 
+def test_retries_of_a_long_history_share_few_groups(spark):
+    layout = Layout(tempfile.mkdtemp(prefix="mediatag-waiting-test-"))
+    # The last attempt's clock releases none of these.
+    rows = [attempt(i, i / 10) for i in range(95)]
+    spark.createDataFrame(rows, EXTRACTION_ATTEMPTS).write.parquet(f"{layout.root}/attempts")
+    stream = spark.readStream.schema(EXTRACTION_ATTEMPTS).parquet(f"{layout.root}/attempts")
+    assert 0 < groups_kept(start_delayed_requeue(stream, layout)) <= 2 * 16
+
+
 def test_retries_match_the_reference_sql(spark, tables_small, tables_odd):
     for tables in (tables_small, tables_odd):
         assert_same(streams.retry_after_wait(spark, tables), streams.RETRY_AFTER_WAIT_SQL, tables)
