@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mediatag.functions import utc_date
 from mediatag.schemas import CATEGORY_AUDIT, EXTRACTION_AUDIT
+from mediatag.session import COMPRESSION
 
 AUDIT_DATE = "audit_date"
 
@@ -32,11 +33,12 @@ def store_audits(audits: DataFrame, path: str, checkpoint: str | None = None,
         if checkpoint is None:
             raise ValueError("a streaming audit store needs a checkpoint folder")
         writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .partitionBy(AUDIT_DATE).option("checkpointLocation", checkpoint))
+                  .partitionBy(AUDIT_DATE).option("checkpointLocation", checkpoint)
+                  .option("compression", COMPRESSION))
         if query_name:
             writer = writer.queryName(query_name)
         return writer.trigger(**(trigger or {"availableNow": True})).start(path)
-    rows.write.mode("append").partitionBy(AUDIT_DATE).parquet(path)
+    rows.write.mode("append").partitionBy(AUDIT_DATE).parquet(path, compression=COMPRESSION)
     return None
 
 

@@ -8,11 +8,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from mediatag.operators.conform import conform, conform_records, write_split
 from mediatag.schemas import CATEGORY_AUDIT, EXTRACTION_AUDIT, VIDEO
 from mediatag.sources import topics
+from mediatag.sources.audit_store import store_audits
 from mediatag.sources.avro import export_avro, import_avro
+from mediatag.streaming.runner import finish, write_stage
 
 T0 = dt.datetime(2026, 3, 2, 8, 30, 0, 123456)
 CAT = "trace_id string, timestamp timestamp, stage string, category string, confidence int, strategy string"
@@ -99,3 +104,21 @@ def test_topics_are_append_only_and_separate(spark):
     topics.publish_keyed(v, root, topics.IMAGE_EXTRACTION, producer="intake")
     assert topics.read_topic(spark, root, topics.IMAGE_EXTRACTION).count() == 7
     assert topics.read_topic(spark, root, "missing-topic", schema=topics.topic_schema(VIDEO)).count() == 0
+
+
+def test_stored_trace_ids_take_half_their_length(spark):
+    """What streams and backfills write is mostly trace ids, so their size decides the disk a flow needs."""
+    root, n = tempfile.mkdtemp(prefix="mediatag-size-test-"), 20_000
+    videos = spark.range(n).selectExpr("id video_id", "'u' video_url", "uuid() trace_id", "'' frames_s3_key", "0 retry_counter")
+    videos.coalesce(1).write.parquet(f"{root}/videos")
+    stored = spark.read.parquet(f"{root}/videos")
+    streamed = spark.readStream.schema(stored.schema).parquet(f"{root}/videos")
+    audits = "trace_id", F.lit(T0).alias("timestamp")
+    topics.append(stored.select("trace_id"), root, topics.AUTOTAG_TOPIC, topics.BACKFILL)
+    store_audits(stored.select(*audits), f"{root}/backfilled")
+    finish(topics.append(streamed.select("trace_id"), root, topics.AUTOTAG_TOPIC, "extraction", f"{root}/c1"),
+           store_audits(streamed.select(*audits), f"{root}/stored", f"{root}/c2"),
+           write_stage(streamed.select("trace_id"), f"{root}/stage", f"{root}/c3"))
+    written = [topics.topic_path(root, topics.AUTOTAG_TOPIC, producer) for producer in (topics.BACKFILL, "extraction")]
+    for path in (*written, f"{root}/backfilled", f"{root}/stored", f"{root}/stage"):
+        assert 0 < sum(file.stat().st_size for file in Path(path).rglob("*.parquet")) < 0.65 * 36 * n
